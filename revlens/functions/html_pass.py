@@ -192,7 +192,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_BATCH))
-    return pages.select("page_id", "html").mapInPandas(
+    pages = pages.select("page_id", "html")
+    # Parsing is CPU-bound Python: spread it over every core even when the
+    # pages come from a few large files (hash partitioning avoids a sort).
+    slots = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        pages = pages.repartition(slots, "page_id")
+    return pages.mapInPandas(
         _parse_batches, f"page_id bigint, {PAGE_FIELDS_SCHEMA}"
     )
 

@@ -30,6 +30,9 @@ from revlens.operators.pages import PRODUCT_URL_PATTERN, current_pages
 from revlens.session import cut_lineage
 
 STOP_REASONS = ("no_link", "missing", "bound", "loop", "last_page")
+# Jump tables hold one (url, url) row per stored page; up to this many rows
+# they are broadcast to the walk's joins, beyond it the joins shuffle by URL.
+BROADCAST_PAGE_LIMIT = 1_000_000
 
 
 def page_nodes(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame:
@@ -78,28 +81,33 @@ def link_table(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _double(jump: DataFrame) -> DataFrame:
+def _double(jump: DataFrame, small: bool) -> DataFrame:
     """J_{j+1}(u) = J_j(J_j(u)); NULL when the path ends first."""
     a = jump.alias("a")
-    b = jump.alias("b")
+    b = (F.broadcast(jump) if small else jump).alias("b")
     return a.join(b, F.col("a.ptr") == F.col("b.url"), "left").select(
         F.col("a.url").alias("url"), F.col("b.ptr").alias("ptr")
     )
 
 
-def _expand(segments: DataFrame, jumps: list[DataFrame], level: int) -> DataFrame:
+def _expand(segments: DataFrame, jumps: list[DataFrame], level: int, small: bool) -> DataFrame:
     """Segments (product_url, k, url) of length 2^level -> one row per page.
 
     Top-down: a segment of length 2^l at page k splits into the segment at k
-    and, when the path is long enough, the one 2^(l-1) pages later.
+    and, when the path is long enough, the one 2^(l-1) pages later. Each
+    level is one join and one explode, so the row count doubles but the
+    partitioning stays as it is.
     """
     for lvl in range(level, 0, -1):
         step = 2 ** (lvl - 1)
-        j = jumps[lvl - 1]
-        right = segments.join(j, "url").where(F.col("ptr").isNotNull()).select(
-            "product_url", (F.col("k") + step).alias("k"), F.col("ptr").alias("url")
+        j = F.broadcast(jumps[lvl - 1]) if small else jumps[lvl - 1]
+        halves = F.array(
+            F.struct(F.col("k").alias("k"), F.col("url").alias("url")),
+            F.when(F.col("ptr").isNotNull(), F.struct((F.col("k") + step).alias("k"), F.col("ptr").alias("url"))),
         )
-        segments = segments.unionByName(right)
+        segments = segments.join(j, "url", "left").select(
+            "product_url", F.explode(F.array_compact(halves)).alias("s")
+        ).select("product_url", "s.k", "s.url")
     return segments
 
 
@@ -119,6 +127,7 @@ def walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     """Visited pages of every walk: (product_url, page_no, url, page_id)."""
     links = cut_lineage(link_table(nodes))
     jumps = [cut_lineage(links.select("url", "ptr"))]
+    small = links.count() <= BROADCAST_PAGE_LIMIT
     begin = starts.where(
         F.col("start_ok") & (F.col("bound").isNull() | (F.col("bound") > 0))
     ).select("product_url", F.lit(1).alias("k"), F.col("start_url").alias("url"))
@@ -137,20 +146,24 @@ def walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
             last.where(F.col("k") == length)
             .join(bounds, "product_url")
             .where(F.col("bound").isNull() | (F.col("k") < F.col("bound")))
-            .join(jumps[0], "url")
+            .join(F.broadcast(jumps[0]) if small else jumps[0], "url")
             .where(F.col("ptr").isNotNull())
             .select("product_url", (F.col("k") + 1).alias("k"), F.col("ptr").alias("url"))
         )
-        active = cut_lineage(active)
+        # Small (one row per active walk) and used twice: kept in memory; the
+        # walk's lineage is cut at ``visited`` every round.
+        active = active.persist()
         if active.isEmpty():
+            active.unpersist()
             break
         while len(jumps) < r - 1:
-            jumps.append(cut_lineage(_double(jumps[-1])))
-        chunk = _expand(active, jumps, r - 1)
+            jumps.append(cut_lineage(_double(jumps[-1], small)))
+        chunk = _expand(active, jumps, r - 1, small)
         chunk = chunk.join(bounds, "product_url").where(
             F.col("bound").isNull() | (F.col("k") <= F.col("bound"))
         ).select("product_url", "k", "url")
         visited = cut_lineage(_cut_at_repeats(visited.unionByName(chunk)))
+        active.unpersist()
     return visited.join(nodes.select("url", "page_id"), "url").select(
         "product_url", F.col("k").cast("int").alias("page_no"), "url", "page_id"
     )
