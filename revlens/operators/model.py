@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,14 @@ TEXT_FEATURES = 1 << 18
 # Share of rated records held out of training, by record-key hash.
 HOLDOUT_SHARE = 0.2
 RATINGS = (1, 2, 3, 4, 5)
+# Candidate additive smoothings per hashed feature, chosen on a validation
+# split of the training records. The pseudo-counts are spread over the whole
+# hashed vocabulary, so small values let real word counts speak, while larger
+# ones fall back on the rating prior when the text carries little signal.
+SMOOTHINGS = (0.01, 0.1, 1.0)
+SMOOTHING = 0.01
+VALIDATION_SHARE = 0.25
+SEED = 17
 
 
 def _holdout(df: DataFrame) -> "F.Column":
@@ -31,7 +41,7 @@ def _holdout(df: DataFrame) -> "F.Column":
     return F.pmod(key, F.lit(1000)) < int(HOLDOUT_SHARE * 1000)
 
 
-def rating_pipeline(smoothing: float = 1.0) -> Pipeline:
+def rating_pipeline(smoothing: float = SMOOTHING) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text_in", outputCol="tokens", pattern=r"[\p{L}\p{N}]+", gaps=False,
                        toLowercase=True),
@@ -47,14 +57,27 @@ def prepare(typed: DataFrame) -> DataFrame:
     return typed.select(
         "*",
         F.coalesce(F.col("text"), F.lit("")).alias("text_in"),
-        F.when(usable, (rating - 1).cast("double")).alias("label"),
+        # The five classes are declared, so a rating absent from training
+        # still keeps its class index.
+        F.when(usable, (rating - 1).cast("double")).alias(
+            "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(RATINGS), "name": "label"}}),
         _holdout(typed).alias("held_out"),
     )
 
 
 def train(prepared: DataFrame) -> PipelineModel:
+    """Fit on the rated, not held-out records; smoothing picked by validation accuracy."""
     training = prepared.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    return rating_pipeline().fit(training)
+    pipeline = rating_pipeline()
+    nb = pipeline.getStages()[-1]
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(nb.smoothing, list(SMOOTHINGS)).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+        trainRatio=1 - VALIDATION_SHARE,
+        seed=SEED,
+    )
+    return search.fit(training).bestModel
 
 
 def score(model: PipelineModel, prepared: DataFrame) -> DataFrame:
