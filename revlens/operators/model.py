@@ -15,6 +15,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,18 @@ def _holdout(df: DataFrame) -> "F.Column":
     return F.pmod(key, F.lit(1000)) < int(HOLDOUT_SHARE * 1000)
 
 
-def rating_pipeline(smoothing: float = SMOOTHING) -> Pipeline:
-    return Pipeline(stages=[
+def text_features() -> list:
+    """Fixed feature stages: lower-cased word tokens, hashed term counts."""
+    return [
         RegexTokenizer(inputCol="text_in", outputCol="tokens", pattern=r"[\p{L}\p{N}]+", gaps=False,
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=TEXT_FEATURES),
+    ]
+
+
+def rating_pipeline(smoothing: float = SMOOTHING) -> Pipeline:
+    return Pipeline(stages=[
+        *text_features(),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ])
 
@@ -66,18 +74,29 @@ def prepare(typed: DataFrame) -> DataFrame:
 
 
 def train(prepared: DataFrame) -> PipelineModel:
-    """Fit on the rated, not held-out records; smoothing picked by validation accuracy."""
-    training = prepared.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    pipeline = rating_pipeline()
-    nb = pipeline.getStages()[-1]
-    search = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=ParamGridBuilder().addGrid(nb.smoothing, list(SMOOTHINGS)).build(),
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
-        trainRatio=1 - VALIDATION_SHARE,
-        seed=SEED,
-    )
-    return search.fit(training).bestModel
+    """Fit on the rated, not held-out records; smoothing picked by validation accuracy.
+
+    Features are computed once and kept (memory, then disk) while the
+    candidate smoothings are fitted in parallel; each fit is one distributed
+    aggregation of term counts per rating.
+    """
+    featurize = PipelineModel(stages=text_features())
+    training = featurize.transform(prepared.where(F.col("label").isNotNull() & ~F.col("held_out")))
+    training = training.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial")
+        search = TrainValidationSplit(
+            estimator=nb,
+            estimatorParamMaps=ParamGridBuilder().addGrid(nb.smoothing, list(SMOOTHINGS)).build(),
+            evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+            trainRatio=1 - VALIDATION_SHARE,
+            seed=SEED,
+            parallelism=len(SMOOTHINGS),
+        )
+        best = search.fit(training).bestModel
+    finally:
+        training.unpersist()
+    return PipelineModel(stages=[*featurize.stages, best])
 
 
 def score(model: PipelineModel, prepared: DataFrame) -> DataFrame:

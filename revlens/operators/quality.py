@@ -22,6 +22,8 @@ from revlens.operators.reviews import review_records, typed_review_records
 from revlens.session import new_run_dir
 
 VALIDATED_FIELDS = ["date", "price", "stars"]
+# Review rows equal in these columns are copies of one record.
+COPY_KEY = ["product_url", "page_no", "position", "crawl_id"]
 # HLL sketch size (log2 of the register count): about 0.8% standard error at
 # large counts, while small sets are counted almost exactly from coupon lists.
 HLL_LG_K = 14
@@ -63,11 +65,13 @@ def invalid_review_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_review_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical review rows (all thirteen columns) with two or more copies.
 
-    Grouping on every column is exact; partial aggregation collapses copies
-    inside each task before the shuffle.
+    The table guarantees that rows equal in product_url, page_no, position and
+    crawl_id are copies, so grouping on those four keys finds exactly the
+    groups of identical rows while shuffling keys only, not review texts;
+    partial aggregation collapses copies inside each task first.
     """
     raw = review_records(spark, base_dir)
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = raw.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select(
         "product_url", "page_no", "position", "crawl_id", "copies"
     )

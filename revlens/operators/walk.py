@@ -128,6 +128,9 @@ def walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     links = cut_lineage(link_table(nodes))
     jumps = [cut_lineage(links.select("url", "ptr"))]
     small = links.count() <= BROADCAST_PAGE_LIMIT
+    # One bound per product: broadcast when the product count allows, so that a
+    # product with a very long walk is never gathered in one shuffle partition.
+    bounds_small = starts.count() <= BROADCAST_PAGE_LIMIT
     begin = starts.where(
         F.col("start_ok") & (F.col("bound").isNull() | (F.col("bound") > 0))
     ).select("product_url", F.lit(1).alias("k"), F.col("start_url").alias("url"))
@@ -144,7 +147,7 @@ def walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
         # bound, and its last page links to a stored page.
         active = (
             last.where(F.col("k") == length)
-            .join(bounds, "product_url")
+            .join(F.broadcast(bounds) if bounds_small else bounds, "product_url")
             .where(F.col("bound").isNull() | (F.col("k") < F.col("bound")))
             .join(F.broadcast(jumps[0]) if small else jumps[0], "url")
             .where(F.col("ptr").isNotNull())
@@ -159,7 +162,7 @@ def walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
         while len(jumps) < r - 1:
             jumps.append(cut_lineage(_double(jumps[-1], small)))
         chunk = _expand(active, jumps, r - 1, small)
-        chunk = chunk.join(bounds, "product_url").where(
+        chunk = chunk.join(F.broadcast(bounds) if bounds_small else bounds, "product_url").where(
             F.col("bound").isNull() | (F.col("k") <= F.col("bound"))
         ).select("product_url", "k", "url")
         visited = cut_lineage(_cut_at_repeats(visited.unionByName(chunk)))
