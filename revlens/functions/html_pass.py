@@ -179,12 +179,13 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fields = [page_fields(h) for h in pdf["html"]]
         out = pd.DataFrame(fields, columns=["title_text", "price_text", "reviews_href", "next_href",
                                             "count_text", "blocks"])
+        out.insert(0, "url", pdf["url"].values)
         out.insert(0, "page_id", pdf["page_id"].values)
         yield out
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, html) -> page_id and the raw strings of the page.
+    """(page_id, url, html) -> page_id, url and the raw strings of the page.
 
     Select and filter pages before calling: Spark cannot push filters or
     column pruning through the Python step.
@@ -192,14 +193,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_BATCH))
-    pages = pages.select("page_id", "html")
+    pages = pages.select("page_id", "url", "html")
     # Parsing is CPU-bound Python: spread it over every core even when the
     # pages come from a few large files (hash partitioning avoids a sort).
     slots = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < slots:
         pages = pages.repartition(slots, "page_id")
     return pages.mapInPandas(
-        _parse_batches, f"page_id bigint, {PAGE_FIELDS_SCHEMA}"
+        _parse_batches, f"page_id bigint, url string, {PAGE_FIELDS_SCHEMA}"
     )
 
 

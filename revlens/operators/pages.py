@@ -27,34 +27,37 @@ def pages_with_html(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawled_pages(spark, base_dir).where(F.col("html").isNotNull()).select("page_id", "url", "html")
 
 
+# Current-copy ids up to this many are broadcast to the page scan, so that
+# page bodies are never shuffled to pick the current copies.
+CURRENT_ID_BROADCAST_LIMIT = 2_000_000
+
+
 def current_copies(pages: DataFrame) -> DataFrame:
     """The current copy of every URL: (url, page_id, fetched_at, html).
 
-    One max over a (fetched_at, page_id, html) struct per URL: partial
-    aggregation keeps one candidate per URL and task, so a URL fetched many
-    times is reduced before the shuffle.
+    The winner of each URL is chosen on a narrow projection (url, fetched_at,
+    page_id), where partial aggregation reduces repeated fetches before the
+    shuffle; the page bodies are then kept by a semi-join on the winning ids,
+    broadcast when their number is below a limit.
     """
     ok = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    best = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "html")).alias("c"))
-    return best.select("url", "c.page_id", "c.fetched_at", "c.html")
+    winners = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("c")).select(
+        F.col("c.page_id").alias("page_id")
+    )
+    side = F.broadcast(winners) if winners.count() <= CURRENT_ID_BROADCAST_LIMIT else winners
+    return ok.join(side, "page_id", "left_semi").select("url", "page_id", "fetched_at", "html")
 
 
 def current_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_copies(crawled_pages(spark, base_dir))
 
 
-def with_url(parsed: DataFrame, pages: DataFrame) -> DataFrame:
-    """Re-attach the URL dropped by the HTML pass (join on the unique page id)."""
-    return parsed.join(pages.select("page_id", "url"), "page_id")
-
-
 # --- one value per stored page -------------------------------------------------------
 
 
 def _page_values(spark: SparkSession, base_dir: str, name: str, value) -> DataFrame:
-    pages = pages_with_html(spark, base_dir)
-    parsed = parse_pages(pages)
-    return with_url(parsed, pages).select("page_id", "url", value.alias(name))
+    parsed = parse_pages(pages_with_html(spark, base_dir))
+    return parsed.select("page_id", "url", value.alias(name))
 
 
 def product_title(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,8 +149,7 @@ def assemble_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_table(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame:
     """Current product pages -> (product_url, page_id, title_raw, price_raw, reviews_url)."""
     products = current.where(F.col("url").rlike(PRODUCT_URL_PATTERN))
-    parsed = parse_pages(products.select("page_id", "html"))
-    return parsed.join(products.select("page_id", "url"), "page_id").select(
+    return parse_pages(products).select(
         F.col("url").alias("product_url"),
         "page_id",
         fx.strip_ws("title_text").alias("title_raw"),
@@ -159,8 +161,7 @@ def product_table(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame
 def listing_table(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame:
     """Current listing pages -> (url, page_id, next_url, review_count, blocks, parsed blocks)."""
     listings = current.where(F.col("url").startswith(LISTING_URL_PREFIX))
-    parsed = parse_pages(listings.select("page_id", "html"))
-    return parsed.join(listings.select("page_id", "url"), "page_id").select(
+    return parse_pages(listings).select(
         "url",
         "page_id",
         fx.absolute_link("next_href", base_url).alias("next_url"),

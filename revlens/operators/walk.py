@@ -42,8 +42,7 @@ def page_nodes(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame:
     review_count, blocks. Checkpointed, because products, links and reviews
     all read from it.
     """
-    parsed = parse_pages(current.select("page_id", "html"))
-    nodes = parsed.join(current.select("page_id", "url"), "page_id").select(
+    nodes = parse_pages(current).select(
         "url",
         "page_id",
         "title_text",

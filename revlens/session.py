@@ -77,17 +77,20 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``revlens`` importable on Python workers, once per SparkContext.
-
-    Steps that run Python on executors (the HTML pass, stateful streaming)
-    unpickle functions by module name; the package is zipped and shipped with
-    ``addPyFile`` so workers find it whatever their working directory.
+    """Make ``revlens`` importable on Python workers of a local session.
+
+    Steps that run Python on executors (the HTML pass) unpickle functions by
+    module name. In a local session the package is zipped once per
+    SparkContext and shipped with ``addPyFile``, so workers find it whatever
+    their working directory. On a cluster the package is part of the job's
+    deployment (``spark-submit --py-files`` or an installed wheel) and nothing
+    is shipped from the driver.
     """
     import zipfile
 
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not _is_local_master(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="revlens-pkg-"), "revlens.zip")
