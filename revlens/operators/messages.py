@@ -137,3 +137,55 @@ SELECT topic, "partition", CAST(COUNT(*) AS BIGINT) AS messages, MIN("offset") A
   MIN("timestamp") AS first_ts, MAX("timestamp") AS last_ts
 FROM m GROUP BY topic, "partition"
 """
+
+# DuckDB: each (topic, partition, offset) once, the payload as text when it is
+# valid UTF-8, and as a JSON object when it holds one.
+DECODED_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+d AS (SELECT *, try(decode(value)) AS txt FROM m),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM d)
+"""
+
+RECORDS_TO_TABLE_SQL = DECODED_MESSAGES_SQL + """
+SELECT json_extract_string(obj, '$.colour') AS colour, json_extract_string(obj, '$.country') AS country,
+  json_extract_string(obj, '$.date') AS date, json_extract_string(obj, '$.price') AS price,
+  json_extract_string(obj, '$.size') AS size, json_extract_string(obj, '$.stars') AS stars,
+  json_extract_string(obj, '$.text') AS text, json_extract_string(obj, '$.title') AS title,
+  "partition", "offset"
+FROM j WHERE topic = 'review-records' AND obj IS NOT NULL
+"""
+
+
+def _sql_fragment_member(name: str) -> str:
+    return DECODED_MESSAGES_SQL + f"""
+, f AS (SELECT "partition", "offset", json_extract_string(obj, '$.{name}') AS raw FROM j
+  WHERE topic = 'review-fragments' AND obj IS NOT NULL AND json_type(obj, '$.{name}') = 'VARCHAR')
+"""
+
+
+STRIP_CURRENCY_SQL = _sql_fragment_member("price") + """
+SELECT "partition", "offset", raw AS price_raw, substring(raw, 2) AS price FROM f
+"""
+
+STRIP_TITLE_SUFFIX_SQL = _sql_fragment_member("title") + """
+SELECT "partition", "offset", raw AS title_raw, substring(raw, 1, greatest(length(raw) - 19, 0)) AS title FROM f
+"""
+
+NORMALIZE_DATE_SQL = _sql_fragment_member("review_date") + r"""
+, r AS (SELECT "partition", "offset",
+  array_to_string(list_slice(string_split(raw, ' '), -3, -1), ' ') AS raw FROM f)
+SELECT "partition", "offset", raw,
+  strftime(CASE
+    WHEN regexp_full_match(raw, '[0-9]{1,2} [A-Za-z]+ [0-9]{4}')
+      THEN coalesce(try_strptime(raw, '%d %B %Y'), try_strptime(raw, '%d %b %Y'))
+    WHEN regexp_full_match(raw, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}')
+      THEN coalesce(try_strptime(raw, '%B %d, %Y'), try_strptime(raw, '%b %d, %Y'))
+  END, '%d/%m/%Y') AS date_text
+FROM r
+"""
+
+UNDECODABLE_MESSAGES_SQL = DECODED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset",
+  CASE WHEN value IS NULL THEN 'null_value' WHEN txt IS NULL THEN 'not_utf8' ELSE 'not_json' END AS reason, value
+FROM j WHERE topic IN ('review-records', 'review-fragments') AND obj IS NULL
+"""

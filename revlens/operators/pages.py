@@ -221,3 +221,12 @@ WITH cur AS (
 SELECT t.target_id, t.product_url, c.page_id, c.fetched_at, c.html
 FROM crawl_targets t LEFT JOIN cur c ON t.product_url = c.url
 """
+
+NORMALIZE_TARGET_URLS_SQL = r"""
+WITH t AS (SELECT target_id, product_url, regexp_replace(product_url, '^\s+|\s+$', '', 'g') AS u FROM crawl_targets),
+p AS (SELECT *, regexp_full_match(u, '(?i:https?://shop\.example)([/?#].*)?') AS ok,
+        regexp_extract(u, '^(?i:https?://shop\.example)(/[^?#]*)?', 1) AS path FROM t),
+c AS (SELECT *, regexp_extract(path, '^(?:/[^/]*)*?/(?:dp|gp/product)/([^/]*)', 1) AS code FROM p)
+SELECT target_id, product_url,
+  CASE WHEN ok AND code <> '' THEN 'https://shop.example/dp/' || code END AS canonical FROM c
+"""

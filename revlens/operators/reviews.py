@@ -512,6 +512,16 @@ def _sql_mean(units: str, n: str, scale: int, out: str) -> str:
     return f"CASE WHEN ({n}) > 0 THEN CAST(CAST({q} + {adj} AS DECIMAL(38,0)) * {step} AS {out}) END"
 
 
+def sql_avg_rating(prefix: str = "") -> str:
+    """DuckDB: exact mean of ``stars`` rounded half to even to one decimal."""
+    return _sql_avg_rating(prefix)
+
+
+def sql_avg_price(prefix: str = "") -> str:
+    """DuckDB: exact mean of ``price`` rounded half to even to two decimals."""
+    return _sql_avg_price(prefix)
+
+
 def _sql_avg_rating(prefix: str = "") -> str:
     return _sql_mean(f"CAST(SUM({prefix}stars) * 10 AS HUGEINT)", f"COUNT({prefix}stars)", 1, "DECIMAL(2,1)")
 

@@ -63,3 +63,18 @@ def review_table_to_csv(spark: SparkSession, base_dir: str, view_name: str = "re
 def csv_part_files(out_dir: str) -> list[str]:
     """Names of the CSV part files in a local export folder."""
     return sorted(f for f in os.listdir(out_dir) if f.startswith("part-") and f.endswith(".csv"))
+
+
+# --- reference SQL (DuckDB): what the exported folders hold ---------------------------
+
+CSV_SINK_SQL = """
+SELECT product_url, CAST(page_no AS VARCHAR) AS page_no, CAST(position AS VARCHAR) AS position,
+  colour, country, date, price, size, stars, text, title FROM review_records
+"""
+
+REVIEW_TABLE_TO_CSV_SQL = "SELECT colour, country, date, price, size, stars, text, title FROM review_records"
+
+SINGLE_FILE_EXPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY product_url, page_no, position, crawl_id) AS BIGINT) AS row_no,
+  colour, country, date, price, size, stars, text, title FROM review_records
+"""

@@ -27,8 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlens.functions import messages as mx
-from revlens.operators.messages import FRAGMENTS_TOPIC, RECORDS_TOPIC, decode_records, fragment_fields, quarantine
-from revlens.operators.reviews import avg_price_of, avg_rating_of, sales_of, type_reviews
+from revlens.operators.messages import (
+    DECODED_MESSAGES_SQL,
+    FRAGMENTS_TOPIC,
+    RECORDS_TOPIC,
+    decode_records,
+    fragment_fields,
+    quarantine,
+)
+from revlens.operators.reviews import avg_price_of, avg_rating_of, sales_of, sql_avg_price, sql_avg_rating, type_reviews
 from revlens.streaming.topics import Transport, publish, read_batch, read_stream, stored_messages
 from revlens.session import new_run_dir
 
@@ -327,3 +334,103 @@ def topic_publish(spark: SparkSession, base_dir: str, topic: str = "fragments-co
     t = transport or Transport("files", new_run_dir(spark, "topic"))
     publish(topic_messages(spark, base_dir, [FRAGMENTS_TOPIC]).select("key", "value"), t, topic)
     return read_batch(spark, t, [topic]).select("topic", "key", "value")
+
+
+# --- reference SQL (DuckDB) over the captured messages -------------------------------
+
+_SQL_ONE_TOPIC = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages) WHERE topic = '{topic}'
+"""
+TOPIC_SUBSCRIBE_SQL = _SQL_ONE_TOPIC.format(topic=FRAGMENTS_TOPIC)
+CONSUME_TOPIC_TO_CONSOLE_SQL = _SQL_ONE_TOPIC.format(topic=RECORDS_TOPIC)
+
+TOPIC_PUBLISH_SQL = """
+SELECT 'fragments-copy' AS topic, key, value
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages) WHERE topic = 'review-fragments'
+"""
+
+PUBLISH_REVIEWS_TO_TOPIC_SQL = """
+SELECT 'reviews-out' AS topic, product_url, colour, country, date, price, size, stars, text, title FROM review_records
+"""
+
+_SQL_TYPED_STREAM = DECODED_MESSAGES_SQL + r"""
+, r AS (SELECT "partition", "offset", "timestamp",
+    json_extract_string(obj, '$.product_url') AS product_url, json_extract_string(obj, '$.colour') AS colour,
+    json_extract_string(obj, '$.country') AS country, json_extract_string(obj, '$.date') AS date,
+    json_extract_string(obj, '$.price') AS price, json_extract_string(obj, '$.size') AS size,
+    json_extract_string(obj, '$.stars') AS stars, json_extract_string(obj, '$.text') AS text,
+    json_extract_string(obj, '$.title') AS title
+  FROM j WHERE topic = 'review-records' AND obj IS NOT NULL),
+typed AS (SELECT "partition", "offset", "timestamp", product_url,
+    NULLIF(colour, '') AS colour, country,
+    CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS date,
+    CASE WHEN regexp_full_match(replace(price, ',', ''), '[0-9]+(\.[0-9]{0,2})?')
+         THEN TRY_CAST(replace(price, ',', '') AS DECIMAL(12,2)) END AS price,
+    NULLIF(size, '') AS size,
+    CASE WHEN regexp_full_match(stars, '[0-9]+(\.[0-9]?)?') THEN TRY_CAST(stars AS DECIMAL(2,1)) END AS stars,
+    text, title FROM r)
+"""
+
+STREAM_RECORDS_TO_TABLE_SQL = _SQL_TYPED_STREAM + "SELECT * FROM typed"
+
+STREAM_SALES_BY_COUNTRY_SQL = _SQL_TYPED_STREAM + """
+SELECT country, CAST(COALESCE(SUM(price), 0) AS DECIMAL(22,2)) AS sales, CAST(COUNT(*) AS BIGINT) AS reviews
+FROM typed WHERE country IS NOT NULL GROUP BY country
+"""
+
+STREAM_HOURLY_REVIEW_COUNTS_SQL = DECODED_MESSAGES_SQL + """
+SELECT CAST(date_trunc('hour', CAST("timestamp" AS TIMESTAMPTZ)) AS TIMESTAMPTZ) AS window_start,
+  json_extract_string(obj, '$.product_url') AS product_url, CAST(COUNT(*) AS BIGINT) AS reviews
+FROM j WHERE topic = 'review-records' AND obj IS NOT NULL AND json_extract_string(obj, '$.product_url') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_DEDUP_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages
+           WHERE topic IN ('review-records', 'review-fragments'))
+SELECT topic, "partition", "offset", key, value, "timestamp" FROM m WHERE value IS NULL
+UNION ALL
+SELECT topic, "partition", "offset", key, value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key, value ORDER BY "partition", "offset") AS n
+  FROM m WHERE value IS NOT NULL) WHERE n = 1
+"""
+
+STREAM_KPIS_SQL = _SQL_TYPED_STREAM + f"""
+SELECT CAST(COUNT(colour) AS BIGINT) AS num_sales, {sql_avg_rating()} AS avg_rating, {sql_avg_price()} AS avg_price
+FROM typed
+"""
+
+STREAM_FRAGMENTS_TO_REVIEWS_SQL = DECODED_MESSAGES_SQL + r"""
+, f AS (SELECT "partition", "offset",
+    json_extract_string(obj, '$.product_url') AS product_url,
+    TRY_CAST(json_extract_string(obj, '$.page_no') AS INTEGER) AS page_no,
+    TRY_CAST(json_extract_string(obj, '$.position') AS INTEGER) AS position,
+    json_extract_string(obj, '$.format[0]') AS strip_first,
+    json_extract_string(obj, '$.format[#-1]') AS strip_last,
+    json_extract_string(obj, '$.review_date') AS line,
+    json_extract_string(obj, '$.price') AS price,
+    json_extract_string(obj, '$.stars') AS stars,
+    json_extract_string(obj, '$.body') AS body,
+    json_extract_string(obj, '$.title') AS title
+  FROM j WHERE topic = 'review-fragments' AND obj IS NOT NULL),
+g AS (SELECT *, string_split(line, ' ') AS pieces,
+    array_to_string(list_slice(string_split(line, ' '), -3, -1), ' ') AS raw_date FROM f)
+SELECT "partition", "offset", product_url, page_no, position,
+  COALESCE(string_split(strip_last, ' ')[-1], '') AS colour,
+  CASE WHEN line IS NULL THEN NULL WHEN len(pieces) >= 7
+       THEN array_to_string(list_slice(pieces, 3, len(pieces) - 4), ' ') ELSE '' END AS country,
+  strftime(CASE
+    WHEN regexp_full_match(raw_date, '[0-9]{1,2} [A-Za-z]+ [0-9]{4}')
+      THEN coalesce(try_strptime(raw_date, '%d %B %Y'), try_strptime(raw_date, '%d %b %Y'))
+    WHEN regexp_full_match(raw_date, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}')
+      THEN coalesce(try_strptime(raw_date, '%B %d, %Y'), try_strptime(raw_date, '%b %d, %Y'))
+  END, '%d/%m/%Y') AS date,
+  substring(price, 2) AS price,
+  COALESCE(string_split(strip_first, ' ')[3], '') AS size,
+  string_split(stars, ' ')[1] AS stars,
+  body AS text,
+  substring(title, 1, greatest(length(title) - 19, 0)) AS title
+FROM g
+"""
