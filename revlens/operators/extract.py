@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields as fx
 from revlens.functions.html_pass import blocks_of
-from revlens.operators.pages import PRODUCT_URL_PATTERN, block_fields, crawled_pages, current_pages
+from revlens.operators.pages import PRODUCT_URL_PATTERN, block_fields, crawled_pages, current_copies
 from revlens.operators.walk import page_nodes, walk, walk_starts, walk_summary
-from revlens.session import cut_lineage, new_run_dir
+from revlens.session import cut_lineage
 
 RECORD_COLUMNS = ["product_url", "page_no", "position", "colour", "country", "date", "price", "size",
                   "stars", "text", "title"]
@@ -25,10 +25,12 @@ RECORD_COLUMNS = ["product_url", "page_no", "position", "colour", "country", "da
 class ExtractionRun:
     """Nodes, starts and walk of one extraction run, computed once and shared."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, products: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str | None, products: DataFrame | None = None,
+                 pages: DataFrame | None = None):
+        """Read ``crawled_pages`` under ``base_dir``, or use ``pages`` (same columns)."""
         self.spark = spark
-        self.pages = crawled_pages(spark, base_dir)
-        self.nodes = page_nodes(current_pages(spark, base_dir))
+        self.pages = pages if pages is not None else crawled_pages(spark, base_dir)
+        self.nodes = page_nodes(current_copies(self.pages))
         starts = walk_starts(self.nodes)
         if products is not None:
             starts = starts.join(products.select("product_url").distinct(), "product_url", "left_semi")
