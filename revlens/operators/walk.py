@@ -30,6 +30,9 @@ from revlens.operators.pages import PRODUCT_URL_PATTERN, current_pages
 from revlens.session import cut_lineage
 
 STOP_REASONS = ("no_link", "missing", "bound", "loop", "last_page")
+# The first round of every walk covers 2^FIRST_CHUNK_LEVEL pages; most
+# listings end within it.
+FIRST_CHUNK_LEVEL = 3
 # Jump tables hold one (url, url) row per stored page; up to this many rows
 # they are broadcast to the walk's joins, beyond it the joins shuffle by URL.
 BROADCAST_PAGE_LIMIT = 1_000_000
@@ -122,50 +125,67 @@ def _cut_at_repeats(visited: DataFrame) -> DataFrame:
     ).select("product_url", "k", "url")
 
 
-def walk(nodes: DataFrame, starts: DataFrame) -> DataFrame:
-    """Visited pages of every walk: (product_url, page_no, url, page_id)."""
+def walk(nodes: DataFrame, starts: DataFrame, first_level: int = FIRST_CHUNK_LEVEL) -> DataFrame:
+    """Visited pages of every walk: (product_url, page_no, url, page_id).
+
+    Round r appends the next 2^(first_level + r - 1) pages of every active
+    walk (chunks of 8, 16, 32, ... pages), cuts each walk at its first repeated
+    URL and at its bound, and keeps walking only those whose chunk came out
+    whole, are below their bound and whose last page links to a stored page.
+    Finished walks are set aside, so later rounds only touch active walks.
+    """
+    spark = nodes.sparkSession
     links = cut_lineage(link_table(nodes))
     jumps = [cut_lineage(links.select("url", "ptr"))]
     small = links.count() <= BROADCAST_PAGE_LIMIT
     # One bound per product: broadcast when the product count allows, so that a
     # product with a very long walk is never gathered in one shuffle partition.
     bounds_small = starts.count() <= BROADCAST_PAGE_LIMIT
-    begin = starts.where(
+
+    def per_product(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if bounds_small else df
+
+    bounds = per_product(starts.select("product_url", "bound"))
+    frontier = starts.where(
         F.col("start_ok") & (F.col("bound").isNull() | (F.col("bound") > 0))
-    ).select("product_url", F.lit(1).alias("k"), F.col("start_url").alias("url"))
-    bounds = starts.select("product_url", "bound")
-    visited = cut_lineage(begin)
-    r = 0
+    ).select("product_url", F.lit(1).cast("long").alias("k"), F.col("start_url").alias("url"))
+    live = spark.createDataFrame([], "product_url string, k long, url string")
+    finished: list[DataFrame] = []
+    length, level = 0, first_level
     while True:
-        r += 1
-        length = 2 ** (r - 1)  # pages already in every active walk
-        last = visited.groupBy("product_url").agg(F.max(F.struct("k", "url")).alias("m")).select(
+        # Small (one row per active walk) and used twice: kept in memory.
+        frontier = frontier.persist()
+        if frontier.isEmpty():
+            frontier.unpersist()
+            break
+        while len(jumps) < level:
+            jumps.append(cut_lineage(_double(jumps[-1], small)))
+        chunk = _expand(frontier, jumps, level, small).join(bounds, "product_url").where(
+            F.col("bound").isNull() | (F.col("k") <= F.col("bound"))
+        ).select("product_url", "k", "url")
+        walks = cut_lineage(_cut_at_repeats(live.unionByName(chunk)))
+        length += 2 ** level
+        last = walks.groupBy("product_url").agg(F.max(F.struct("k", "url")).alias("m")).select(
             "product_url", F.col("m.k").alias("k"), F.col("m.url").alias("url")
         )
-        # A walk continues only if it is as long as the round allows, below its
-        # bound, and its last page links to a stored page.
-        active = (
+        step = F.broadcast(jumps[0]) if small else jumps[0]
+        nxt = cut_lineage(
             last.where(F.col("k") == length)
-            .join(F.broadcast(bounds) if bounds_small else bounds, "product_url")
+            .join(bounds, "product_url")
             .where(F.col("bound").isNull() | (F.col("k") < F.col("bound")))
-            .join(F.broadcast(jumps[0]) if small else jumps[0], "url")
+            .join(step, "url")
             .where(F.col("ptr").isNotNull())
             .select("product_url", (F.col("k") + 1).alias("k"), F.col("ptr").alias("url"))
         )
-        # Small (one row per active walk) and used twice: kept in memory; the
-        # walk's lineage is cut at ``visited`` every round.
-        active = active.persist()
-        if active.isEmpty():
-            active.unpersist()
-            break
-        while len(jumps) < r - 1:
-            jumps.append(cut_lineage(_double(jumps[-1], small)))
-        chunk = _expand(active, jumps, r - 1, small)
-        chunk = chunk.join(F.broadcast(bounds) if bounds_small else bounds, "product_url").where(
-            F.col("bound").isNull() | (F.col("k") <= F.col("bound"))
-        ).select("product_url", "k", "url")
-        visited = cut_lineage(_cut_at_repeats(visited.unionByName(chunk)))
-        active.unpersist()
+        going_on = per_product(nxt.select("product_url"))
+        finished.append(walks.join(going_on, "product_url", "left_anti"))
+        live = walks.join(going_on, "product_url", "left_semi")
+        frontier.unpersist()
+        frontier = nxt
+        level += 1
+    visited = live
+    for part in finished:
+        visited = visited.unionByName(part)
     return visited.join(nodes.select("url", "page_id"), "url").select(
         "product_url", F.col("k").cast("int").alias("page_no"), "url", "page_id"
     )

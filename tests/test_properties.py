@@ -15,9 +15,10 @@ from hypothesis import strategies as st
 from revlens.operators import reviews as rv
 from revlens.sources.csv_files import REVIEW_FIELDS, read_csv_export, write_csv
 
-# Any text without NUL characters, which Spark's CSV parser does not keep
-# inside quoted fields.
-field = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_characters="\x00"), max_size=40))
+# Any Unicode text (lone surrogates cannot be encoded as UTF-8) without NUL
+# characters, which Spark's CSV parser does not keep inside quoted fields.
+field = st.one_of(st.none(), st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=40))
 row = st.tuples(*[field for _ in REVIEW_FIELDS])
 
 
