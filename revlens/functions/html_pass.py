@@ -174,18 +174,20 @@ def page_fields(html: str | None) -> dict:
     }
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        fields = [page_fields(h) for h in pdf["html"]]
-        out = pd.DataFrame(fields, columns=["title_text", "price_text", "reviews_href", "next_href",
-                                            "count_text", "blocks"])
-        out.insert(0, "url", pdf["url"].values)
-        out.insert(0, "page_id", pdf["page_id"].values)
-        yield out
+def _parser(keep: list[str]):
+    def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            fields = [page_fields(h) for h in pdf["html"]]
+            out = pd.DataFrame(fields, columns=["title_text", "price_text", "reviews_href", "next_href",
+                                                "count_text", "blocks"])
+            for i, name in enumerate(keep):
+                out.insert(i, name, pdf[name].values)
+            yield out
+    return parse_batches
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, url, html) -> page_id, url and the raw strings of the page.
+def parse_pages(pages: DataFrame, *extra: str) -> DataFrame:
+    """(page_id, url, html, *extra) -> page_id, url, extra columns and the raw strings of the page.
 
     Select and filter pages before calling: Spark cannot push filters or
     column pruning through the Python step.
@@ -193,15 +195,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_BATCH))
-    pages = pages.select("page_id", "url", "html")
+    keep = ["page_id", "url", *extra]
+    pages = pages.select(*keep, "html")
     # Parsing is CPU-bound Python: spread it over every core even when the
     # pages come from a few large files (hash partitioning avoids a sort).
     slots = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < slots:
         pages = pages.repartition(slots, "page_id")
-    return pages.mapInPandas(
-        _parse_batches, f"page_id bigint, url string, {PAGE_FIELDS_SCHEMA}"
-    )
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields if f.name in keep)
+    return pages.mapInPandas(_parser(keep), f"{kept}, {PAGE_FIELDS_SCHEMA}")
 
 
 def blocks_of(parsed: DataFrame, *keep: str) -> DataFrame:
