@@ -126,8 +126,8 @@ def attach_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_reviews_drop_last_page(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Only pages below N, as the original extractor read them: products with
-    ten reviews or fewer contribute nothing."""
+    """The variant that never reads a product's last listing page: only pages
+    below N, so products with ten reviews or fewer contribute nothing."""
     run = ExtractionRun(spark, base_dir)
     bounds = run.starts.select("product_url", "bound")
     return run.records().join(bounds, "product_url").where(F.col("page_no") < F.col("bound")).select(*RECORD_COLUMNS)

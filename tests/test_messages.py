@@ -223,6 +223,7 @@ def test_stub_publish_and_topic_isolation(spark):
     assert len(held) == 100 and {bytes(r.value) for r in held} == {b"some_message_bytes"}
     assert all(r.key is None for r in held)
     assert read_batch(spark, t, ["my_data_consumer"]).count() == 0
+    # Made-up messages: one keyed, one keyless with bytes that are not UTF-8.
     copy = spark.createDataFrame([(b"k", b"v"), (None, b"\xff")], "key binary, value binary")
     publish(copy, t, "copy")
     held = Counter((None if r.key is None else bytes(r.key), bytes(r.value))

@@ -52,6 +52,7 @@ LISTING = """<html><body>
 <ul class="a-pagination"><li class="a-last"><a href="/product-reviews/QABC?pageNumber=2">Next</a></li></ul>
 </body></html>"""
 
+# Made-up last listing page: disabled next marker and a count line without the fourth word.
 LAST_PAGE = """<ul><li class="a-disabled a-last">Next page</li></ul>
 <div data-hook="cr-filter-info-review-rating-count">3 ratings</div>"""
 
@@ -130,6 +131,7 @@ def test_page_counts(spark):
 def test_current_copy_prefers_latest_success(spark):
     import datetime as dt
 
+    # Made-up fetches of two URLs: an older and a newer success, a later failure, a 404.
     t = dt.datetime(2023, 5, 1)
     rows = [(1, "u", t, 200, "<p>a</p>"), (2, "u", t + dt.timedelta(hours=1), 503, None),
             (3, "u", t, 200, "<p>b</p>"), (4, "v", t, 404, None)]
@@ -138,6 +140,7 @@ def test_current_copy_prefers_latest_success(spark):
     assert got == {"u": 3}
 
 
+# Made-up requested URLs in the forms product links take.
 @pytest.mark.parametrize("url,canonical", [
     ("  HTTPS://Shop.Example/Name/dp/Q123/ref=sr_1?k=v ", "https://shop.example/dp/Q123"),
     ("http://shop.example/gp/product/QX9", "https://shop.example/dp/QX9"),

@@ -60,6 +60,7 @@ def test_empty_selection_still_reports_total(spark):
 
 
 def test_selection_semantics(spark):
+    # Made-up review rows covering empty variants, an impossible date and an unreadable rating.
     raw = spark.createDataFrame(
         [("Blue", "UK", "03/05/2021", "1,049.00", "128GB", "4.0"),
          ("", "UK", "31/02/2021", "", "", "5.0"),

@@ -53,6 +53,7 @@ def test_made_up_graphs(spark):
     def L(code, k):
         return f"{BASE}/product-reviews/{code}?pageNumber={k}"
 
+    # Made-up link graphs; each product shows one way a walk can end.
     listing = {}
     # chain of 37 pages, count says 370 reviews
     for k in range(1, 38):
