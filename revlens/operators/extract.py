@@ -20,6 +20,9 @@ from revlens.session import cut_lineage
 
 RECORD_COLUMNS = ["product_url", "page_no", "position", "colour", "country", "date", "price", "size",
                   "stars", "text", "title"]
+# Per-product tables (title, price, bound) up to this many rows are broadcast to
+# the review blocks; beyond it the join shuffles and AQE splits skewed products.
+PRODUCT_BROADCAST_LIMIT = 1_000_000
 
 
 class ExtractionRun:
@@ -35,8 +38,14 @@ class ExtractionRun:
         if products is not None:
             starts = starts.join(products.select("product_url").distinct(), "product_url", "left_semi")
         self.starts = cut_lineage(starts)
+        self.few_products = self.starts.count() <= PRODUCT_BROADCAST_LIMIT
         self.visited = walk(self.nodes, self.starts)
 
+    def per_product(self, df: DataFrame) -> DataFrame:
+        """A per-product table, broadcast when the product count allows: the
+        review blocks of one product may be a large share of all blocks."""
+        return F.broadcast(df) if self.few_products else df
+
     def product_fields(self) -> DataFrame:
         """Title (suffix cut) and price (sign dropped) of every walked product."""
         products = self.nodes.select(
@@ -52,11 +61,11 @@ class ExtractionRun:
         return block_fields(blocks_of(pages, "product_url", "page_no", "url"))
 
     def records(self) -> DataFrame:
-        joined = self.blocks().join(self.product_fields(), "product_url", "left")
+        joined = self.blocks().join(self.per_product(self.product_fields()), "product_url", "left")
         return joined.select(*RECORD_COLUMNS)
 
     def attached(self) -> DataFrame:
-        return self.blocks().join(self.product_fields(), "product_url", "left").select(
+        return self.blocks().join(self.per_product(self.product_fields()), "product_url", "left").select(
             "product_url", "page_no", "position", "title", "price"
         )
 
@@ -129,7 +138,7 @@ def extract_reviews_drop_last_page(spark: SparkSession, base_dir: str) -> DataFr
     """The variant that never reads a product's last listing page: only pages
     below N, so products with ten reviews or fewer contribute nothing."""
     run = ExtractionRun(spark, base_dir)
-    bounds = run.starts.select("product_url", "bound")
+    bounds = run.per_product(run.starts.select("product_url", "bound"))
     return run.records().join(bounds, "product_url").where(F.col("page_no") < F.col("bound")).select(*RECORD_COLUMNS)
 
 
