@@ -36,7 +36,14 @@ from revlens.operators.messages import (
     quarantine,
 )
 from revlens.operators.reviews import avg_price_of, avg_rating_of, sales_of, sql_avg_price, sql_avg_rating, type_reviews
-from revlens.streaming.topics import Transport, publish, read_batch, read_stream, stored_messages
+from revlens.streaming.topics import (
+    Transport,
+    publish,
+    read_batch,
+    read_stream,
+    stored_messages,
+    subscription_start,
+)
 from revlens.session import new_run_dir
 
 # Messages this much older than the latest message time seen still count in
@@ -111,8 +118,13 @@ def latest_updates(spark: SparkSession, path: str, schema: StructType, keys: lis
 
 
 def _source(spark: SparkSession, base_dir: str, transport: Transport | None, topics: list[str] | None,
-            starting: str = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, transport or stored_messages(base_dir), topics, starting, max_files_per_trigger)
+            starting: str = "earliest", max_files_per_trigger: int | None = None,
+            run: StreamRun | None = None) -> DataFrame:
+    t = transport or stored_messages(base_dir)
+    started_at = None
+    if starting == "latest" and t.kind == "files":
+        started_at = subscription_start(spark, run.checkpoint.rstrip("/") + "-started")
+    return read_stream(spark, t, topics, starting, max_files_per_trigger, started_at)
 
 
 # --- subscribers ---------------------------------------------------------------------
@@ -129,7 +141,7 @@ def topic_subscribe(spark: SparkSession, base_dir: str, topic: str = FRAGMENTS_T
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to one topic from ``start`` and deliver each message once with its metadata."""
     run = run or StreamRun.create(spark, "subscribe")
-    stream = _source(spark, base_dir, transport, [topic], start, max_files_per_trigger)
+    stream = _source(spark, base_dir, transport, [topic], start, max_files_per_trigger, run)
     return subscribe_to_folder(spark, stream.dropDuplicates(["partition", "offset"]), run)
 
 

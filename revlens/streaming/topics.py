@@ -66,12 +66,13 @@ def _files_reader(reader, t: Transport):
 
 def read_stream(
     spark: SparkSession, t: Transport, topics: list[str] | None = None, starting: str = "earliest",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, started_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Subscribe to ``topics`` (all when None) as an unbounded stream.
 
-    ``starting`` is 'earliest' or 'latest'; with the files transport 'latest'
-    skips files modified before the subscription starts.
+    ``starting`` is 'earliest' or 'latest'. With the files transport, 'latest'
+    keeps only messages of files modified after ``started_at`` (the moment the
+    subscription was first started; see ``subscription_start``).
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -81,9 +82,12 @@ def read_stream(
     reader = _files_reader(spark.readStream, t)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.parquet(t.location)
     if starting == "latest":
-        reader = reader.option("modifiedAfter", dt.datetime.now().strftime("%Y-%m-%dT%H:%M:%S"))
-    df = reader.parquet(t.location).select(*MESSAGE_COLUMNS)
+        if started_at is None:
+            raise ValueError("a 'latest' subscription over files needs its start time")
+        df = df.where(F.col("_metadata.file_modification_time") > F.lit(started_at))
+    df = df.select(*MESSAGE_COLUMNS)
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 
@@ -126,3 +130,17 @@ def publish_stub(spark: SparkSession, t: Transport, topic: str, count: int = 100
     """Publish ``count`` keyless messages with one constant payload."""
     rows = spark.range(count).select(F.lit(None).cast("binary").alias("key"), F.lit(payload).alias("value"))
     publish(rows, t, topic)
+
+
+def subscription_start(spark: SparkSession, marker_dir: str) -> dt.datetime:
+    """The moment a subscription first started, kept in ``marker_dir`` so that a
+    restarted subscription keeps its original start."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(marker_dir).first()["started_at"]
+    except AnalysisException:
+        now = dt.datetime.now()
+        spark.createDataFrame([(now,)], "started_at timestamp").coalesce(1).write.mode("errorifexists") \
+            .parquet(marker_dir)
+        return spark.read.parquet(marker_dir).first()["started_at"]

@@ -229,3 +229,21 @@ def test_stub_publish_and_topic_isolation(spark):
     held = Counter((None if r.key is None else bytes(r.key), bytes(r.value))
                    for r in read_batch(spark, t, ["copy"]).collect())
     assert held == Counter([(b"k", b"v"), (None, b"\xff")])
+
+
+def test_latest_subscription_sees_only_new_messages(spark, sf_small):
+    import time
+
+    folder = tempfile.mkdtemp(prefix="topic-")
+    msgs = spark.read.parquet(os.path.join(sf_small, "messages.parquet"))
+    msgs.write.mode("append").parquet(folder)
+    t = Transport("files", folder)
+    run = jobs.StreamRun.create(spark, "test-latest")
+    assert jobs.topic_subscribe(spark, sf_small, start="latest", transport=t, run=run).count() == 0
+    time.sleep(1.1)
+    later = msgs.where("topic = 'review-fragments' AND partition = 0")
+    later.write.mode("append").parquet(folder)
+    got = jobs.topic_subscribe(spark, sf_small, start="latest", transport=t, run=run)
+    assert got.count() == later.dropDuplicates(["partition", "offset"]).count()
+    assert jobs.topic_subscribe(spark, sf_small, transport=t).count() == \
+        msgs.where("topic = 'review-fragments'").dropDuplicates(["partition", "offset"]).count()
