@@ -10,7 +10,7 @@ the accuracy reported for them is an honest estimate.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -32,7 +32,6 @@ RATINGS = (1, 2, 3, 4, 5)
 # hashed vocabulary, so small values let real word counts speak, while larger
 # ones fall back on the rating prior when the text carries little signal.
 SMOOTHINGS = (0.01, 0.1, 1.0)
-SMOOTHING = 0.01
 VALIDATION_SHARE = 0.25
 SEED = 17
 
@@ -51,13 +50,6 @@ def text_features() -> list:
     ]
 
 
-def rating_pipeline(smoothing: float = SMOOTHING) -> Pipeline:
-    return Pipeline(stages=[
-        *text_features(),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
-    ])
-
-
 def prepare(typed: DataFrame) -> DataFrame:
     """Typed records with model inputs: text (NULL as ''), label (rating - 1) and the split."""
     rating = F.col("stars").cast("int")

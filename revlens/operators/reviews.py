@@ -30,8 +30,6 @@ from pyspark.sql.types import DecimalType, LongType
 from revlens.functions import fields as fx
 from revlens.session import new_run_dir, read_table
 
-REVIEW_COLUMNS = ["colour", "country", "date", "price", "size", "stars", "text", "title"]
-RECORD_KEY_COLUMNS = ["product_url", "page_no", "position", "crawl_id", "crawled_at"]
 FACETS = ["colour", "country", "date", "size", "stars"]
 BREAKDOWNS = ["country", "size", "colour"]
 DEFAULT_SELECTION_LABEL = "well rated"

@@ -29,7 +29,6 @@ from revlens.functions.html_pass import parse_pages
 from revlens.operators.pages import PRODUCT_URL_PATTERN, current_pages
 from revlens.session import cut_lineage
 
-STOP_REASONS = ("no_link", "missing", "bound", "loop", "last_page")
 # The first round of every walk covers 2^FIRST_CHUNK_LEVEL pages; most
 # listings end within it.
 FIRST_CHUNK_LEVEL = 3

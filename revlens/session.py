@@ -22,10 +22,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return os.path.join(base_dir, f"{name}.parquet")
-
-
 def _is_local_master(spark: SparkSession) -> bool:
     master = spark.sparkContext.master or ""
     return master.startswith("local")

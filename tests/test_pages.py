@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from revlens.functions import fields as fx
 from revlens.functions.html_pass import page_fields, parse_pages
