@@ -35,3 +35,15 @@ def test_price_history(spark, sf_small):
             expected[p.page_id] = (p.url, raw)
     assert {k: v[:2] for k, v in got.items()} == expected
     assert all(v[2] is None or str(v[2]) == v[1][1:].replace(",", "") for v in got.values() if v[1])
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_country_rating_mix(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(insights.country_rating_mix(spark, base), base, insights.COUNTRY_RATING_MIX_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_crawl_freshness(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(insights.crawl_freshness(spark, base), base, insights.CRAWL_FRESHNESS_SQL)
