@@ -133,11 +133,53 @@ def _text_of(node) -> str:
     return node if isinstance(node, str) else node.text()
 
 
+# First-match selectors: name -> (tag, attribute, value); ``class`` matches a token.
+PAGE_SELECTORS = {
+    "title": ("span", "id", "productTitle"),
+    "price": ("span", "class", "a-offscreen"),
+    "reviews": ("a", "data-hook", "see-all-reviews-link-foot"),
+    "last_li": ("li", "class", "a-last"),
+    "count": ("div", "data-hook", "cr-filter-info-review-rating-count"),
+}
+BLOCK_SELECTOR = ("div", "data-hook", "review")
+BLOCK_FIELD_SELECTORS = {
+    "stars": ("span", "class", "a-icon-alt"),
+    "date": ("span", "data-hook", "review-date"),
+    "strip": ("a", "data-hook", "format-strip"),
+    "body": ("span", "data-hook", "review-body"),
+}
+
+
+def _by_tag(selectors: dict) -> dict:
+    grouped: dict = {}
+    for name, (tag, attr, value) in selectors.items():
+        grouped.setdefault(tag, []).append((name, attr, value))
+    return grouped
+
+
+_PAGE_BY_TAG = _by_tag(PAGE_SELECTORS)
+_BLOCK_BY_TAG = _by_tag(BLOCK_FIELD_SELECTORS)
+
+
+def _first_matches(root: _Node, by_tag: dict, collect: tuple | None = None) -> tuple[dict, list]:
+    """One document-order pass: the first element per selector, and every
+    element matching ``collect``."""
+    found: dict = {}
+    collected: list = []
+    for node in root.iter():
+        wanted = by_tag.get(node.tag)
+        if wanted:
+            for name, attr, value in wanted:
+                if name not in found and node.matches(node.tag, attr, value):
+                    found[name] = node
+        if collect is not None and node.matches(*collect):
+            collected.append(node)
+    return found, collected
+
+
 def _block_fields(block: _Node) -> dict:
-    stars = block.find("span", "class", "a-icon-alt")
-    date = block.find("span", "data-hook", "review-date")
-    strip = block.find("a", "data-hook", "format-strip")
-    body_outer = block.find("span", "data-hook", "review-body")
+    found, _ = _first_matches(block, _BLOCK_BY_TAG)
+    stars, date, strip, body_outer = (found.get(k) for k in ("stars", "date", "strip", "body"))
     body = body_outer.find("span") if body_outer is not None else None
     kids = strip.children if strip is not None else []
     return {
@@ -156,21 +198,17 @@ def page_fields(html: str | None) -> dict:
     if html is None:
         return {"title_text": None, "price_text": None, "reviews_href": None, "next_href": None,
                 "count_text": None, "blocks": []}
-    root = parse(html)
-    title = root.find("span", "id", "productTitle")
-    price = root.find("span", "class", "a-offscreen")
-    reviews = root.find("a", "data-hook", "see-all-reviews-link-foot")
-    last_li = root.find("li", "class", "a-last")
+    found, blocks = _first_matches(parse(html), _PAGE_BY_TAG, BLOCK_SELECTOR)
+    title, price, reviews, last_li, count = (
+        found.get(k) for k in ("title", "price", "reviews", "last_li", "count"))
     next_a = last_li.find("a") if last_li is not None else None
-    count = root.find("div", "data-hook", "cr-filter-info-review-rating-count")
-    blocks = [_block_fields(n) for n in root.iter() if n.matches("div", "data-hook", "review")]
     return {
         "title_text": title.text() if title is not None else None,
         "price_text": price.text() if price is not None else None,
         "reviews_href": reviews.attrs.get("href") if reviews is not None else None,
         "next_href": next_a.attrs.get("href") if next_a is not None else None,
         "count_text": count.text() if count is not None else None,
-        "blocks": blocks,
+        "blocks": [_block_fields(b) for b in blocks],
     }
 
 
