@@ -79,15 +79,62 @@ def test_drop_last_page(spark, sf_small, expected):
     assert Counter(map(tuple, ex.extract_reviews_drop_last_page(spark, sf_small).collect())) == want
 
 
-def test_extraction_errors(spark, sf_small, expected):
-    records, products, stops = expected
-    errors = {tuple(r) for r in ex.extraction_errors(spark, sf_small).collect()}
-    reasons = Counter(r[2] for r in errors)
-    assert reasons["no_body"] == sum(1 for r in records if r[9] is None)
-    assert reasons["bad_date"] == sum(1 for r in records if r[5] is None)
-    assert reasons["no_stars"] == sum(1 for r in records if r[8] is None)
-    assert reasons["link_loop"] == sum(1 for s in stops.values() if s == "loop")
-    assert all(len(e) == 3 for e in errors)
+def python_errors(spark, base):
+    """Every (url, position, reason) of the error report, derived step by step."""
+    cur = {r.url: page_fields(r.html) for r in current_pages(spark, base).collect()}
+    stored = {r.url for r in spark.read.parquet(f"{base}/crawled_pages.parquet").select("url").collect()}
+    errors = set()
+    for url in stored:
+        if not re.fullmatch(r"https://shop\.example/dp/[^/?#]+", url):
+            continue
+        if url not in cur:
+            errors.add((url, None, "page_missing"))
+            continue
+        f = cur[url]
+        for key, reason in (("title_text", "no_title"), ("price_text", "no_price"), ("reviews_href", "no_reviews_link")):
+            if f[key] is None:
+                errors.add((url, None, reason))
+        if f["reviews_href"] is None:
+            continue
+        u = BASE + f["reviews_href"]
+        if u not in cur:
+            errors.add((u, None, "page_missing"))
+            continue
+        count = _count(cur[u]["count_text"])
+        if count is None:
+            errors.add((u, None, "no_count"))
+        n = None if count is None else (count + 9) // 10
+        seen, k = set(), 1
+        while n != 0:
+            seen.add(u)
+            for pos, b in enumerate(cur[u]["blocks"]):
+                if b["body"] is None:
+                    errors.add((u, pos, "no_body"))
+                if b["stars_text"] is None:
+                    errors.add((u, pos, "no_stars"))
+                if b["date_line"] is None or _date(b["date_line"]) is None:
+                    errors.add((u, pos, "bad_date"))
+            if n is not None and k >= n:
+                break
+            nh = cur[u]["next_href"]
+            if nh is None:
+                break
+            nxt = BASE + nh
+            if nxt not in cur:
+                errors.add((nxt, None, "page_missing"))
+                break
+            if nxt in seen:
+                errors.add((u, None, "link_loop"))
+                break
+            u, k = nxt, k + 1
+    return errors
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_extraction_errors(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {tuple(r) for r in ex.extraction_errors(spark, base).collect()}
+    assert got == python_errors(spark, base)
 
 
 def test_crawl_job(spark, sf_small, expected):

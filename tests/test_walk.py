@@ -101,5 +101,15 @@ def test_stored_pages(spark, sf_small):
         if re.fullmatch(r"https://shop\.example/dp/[^/?#]+", u):
             start = BASE + f["reviews_href"] if f["reviews_href"] is not None else None
             products[u] = (start, count(cur[start]["count_text"]) if start in cur else None)
-    expected, _ = brute_force(products, listing)
+    expected, stops = brute_force(products, listing)
     assert got == expected
+    walked = {}
+    for product, _, url in expected:
+        n, b = walked.get(product, (0, 0))
+        walked[product] = (n + 1, b + len(cur[url]["blocks"]))
+    coverage = {r.product_url: (r.expected_pages, r.walked_pages, r.blocks, r.stop)
+                for r in wk.pagination_coverage(spark, sf_small).collect()}
+    assert coverage == {
+        p: (None if c is None else (c + 9) // 10, *walked.get(p, (0, 0)), stops[p])
+        for p, (s, c) in products.items()
+    }
