@@ -67,9 +67,11 @@ def expected(spark, sf_small):
     return python_extract(spark, sf_small)
 
 
-def test_extract_reviews(spark, sf_small, expected):
-    records, _, _ = expected
-    assert Counter(map(tuple, ex.extract_reviews(spark, sf_small).collect())) == Counter(records)
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_extract_reviews(spark, request, which):
+    base = request.getfixturevalue(which)
+    records, _, _ = python_extract(spark, base)
+    assert Counter(map(tuple, ex.extract_reviews(spark, base).collect())) == Counter(records)
 
 
 def test_drop_last_page(spark, sf_small, expected):

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from revlens.functions.html_pass import page_fields
@@ -84,7 +86,9 @@ def test_made_up_graphs(spark):
     assert summary == stops
 
 
-def test_stored_pages(spark, sf_small):
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_stored_pages(spark, request, which):
+    sf_small = request.getfixturevalue(which)
     got = sorted((r.product_url, r.page_no, r.url) for r in wk.pagination_walk(spark, sf_small).collect())
     cur = {r.url: page_fields(r.html) for r in current_pages(spark, sf_small).collect()}
 
