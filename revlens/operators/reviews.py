@@ -23,7 +23,7 @@ import datetime as _dt
 import re
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -238,8 +238,6 @@ def country_sales_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     The ranking window runs over the aggregated result, one row per country.
     """
     agg = sales_by(typed_review_records(spark, base_dir), "country")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("sales").asc(), F.col("country").asc())
     return agg.withColumn("rank", F.row_number().over(w).cast(LongType())).orderBy("rank")
 
@@ -428,8 +426,6 @@ def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
     first appearance per value is a min-aggregate (combined map-side); the
     ranking window then sees one row per distinct value.
     """
-    from pyspark.sql import Window
-
     order = F.struct("crawled_at", "crawl_id", "product_url", "page_no", "position")
     typed = typed_review_records(spark, base_dir).withColumn("_order", order)
     firsts = _facet_texts(typed, ["_order"]).groupBy("facet", "value").agg(F.min("_order").alias("first"))

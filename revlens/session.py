@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,8 +83,6 @@ def ship_package(spark: SparkSession) -> None:
     deployment (``spark-submit --py-files`` or an installed wheel) and nothing
     is shipped from the driver.
     """
-    import zipfile
-
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED or not _is_local_master(spark):

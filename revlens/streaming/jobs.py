@@ -34,8 +34,17 @@ from revlens.operators.messages import (
     decode_records,
     fragment_fields,
     quarantine,
+    topic_messages,
+)
+from revlens.operators.reviews import (
+    avg_price_of,
+    avg_rating_of,
+    review_records,
+    sales_of,
+    sql_avg_price,
+    sql_avg_rating,
+    type_reviews,
 )
-from revlens.operators.reviews import avg_price_of, avg_rating_of, sales_of, sql_avg_price, sql_avg_rating, type_reviews
 from revlens.streaming.topics import (
     Transport,
     publish,
@@ -326,8 +335,6 @@ def publish_reviews(reviews: DataFrame, t: Transport, topic: str) -> None:
 def publish_reviews_to_topic(spark: SparkSession, base_dir: str, topic: str = "reviews-out",
                              transport: Transport | None = None) -> DataFrame:
     """Producer job: publish every review record, then report what the topic holds, decoded."""
-    from revlens.operators.reviews import review_records
-
     t = transport or Transport("files", new_run_dir(spark, "topic"))
     publish_reviews(review_records(spark, base_dir), t, topic)
     held = read_batch(spark, t, [topic])
@@ -341,8 +348,6 @@ def topic_publish(spark: SparkSession, base_dir: str, topic: str = "fragments-co
                   transport: Transport | None = None) -> DataFrame:
     """Copy every review-fragments message (keys and payloads unchanged) to ``topic``
     and report what the target topic holds."""
-    from revlens.operators.messages import topic_messages
-
     t = transport or Transport("files", new_run_dir(spark, "topic"))
     publish(topic_messages(spark, base_dir, [FRAGMENTS_TOPIC]).select("key", "value"), t, topic)
     return read_batch(spark, t, [topic]).select("topic", "key", "value")
