@@ -131,6 +131,7 @@ def extract_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each walked review block with its product's title (suffix cut) and price (sign dropped)."""
     return ExtractionRun(spark, base_dir).attached()
 
 
@@ -147,5 +148,6 @@ def stored_product_urls(pages: DataFrame) -> DataFrame:
 
 
 def extraction_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every failed or incomplete extraction step of the stored products, with its reason."""
     run = ExtractionRun(spark, base_dir)
     return run.errors(stored_product_urls(run.pages))

@@ -67,12 +67,14 @@ def normalize_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strip_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fragment prices without their first character (the currency sign), commas kept."""
     rows = _fragment_members(spark, base_dir, "price")
     return rows.select("partition", "offset", F.col("raw").alias("price_raw"),
                        fx.strip_currency("raw").alias("price"))
 
 
 def strip_title_suffix(spark: SparkSession, base_dir: str, suffix_len: int = fx.TITLE_SUFFIX_LEN) -> DataFrame:
+    """Fragment titles with their last 19 characters (the variant suffix) cut off."""
     rows = _fragment_members(spark, base_dir, "title")
     return rows.select("partition", "offset", F.col("raw").alias("title_raw"),
                        fx.strip_title_suffix("raw", suffix_len).alias("title"))
@@ -125,6 +127,7 @@ def quarantine(msgs: DataFrame) -> DataFrame:
 
 
 def undecodable_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review messages whose payload does not decode, with the first reason that applies."""
     return quarantine(topic_messages(spark, base_dir, [RECORDS_TOPIC, FRAGMENTS_TOPIC]))
 
 

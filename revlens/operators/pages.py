@@ -71,18 +71,22 @@ def product_price(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def all_reviews_link(spark: SparkSession, base_dir: str, base_url: str = fx.SITE_BASE) -> DataFrame:
+    """The absolute link from every stored page to its first review-listing page, when it has one."""
     return _page_values(spark, base_dir, "reviews_url", fx.absolute_link("reviews_href", base_url))
 
 
 def next_page_link(spark: SparkSession, base_dir: str, base_url: str = fx.SITE_BASE) -> DataFrame:
+    """The absolute link from every stored page to the next listing page; NULL on the last page."""
     return _page_values(spark, base_dir, "next_url", fx.absolute_link("next_href", base_url))
 
 
 def review_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of written reviews a page announces: fourth word of its rating-count line."""
     return _page_values(spark, base_dir, "review_count", fx.count_from_rating_line("count_text"))
 
 
 def page_count(spark: SparkSession, base_dir: str, page_size: int = fx.REVIEWS_PER_PAGE) -> DataFrame:
+    """The announced review count of every stored page and the listing pages it needs."""
     pages = pages_with_html(spark, base_dir)
     counted = parse_pages(pages).select("page_id", fx.count_from_rating_line("count_text").alias("review_count"))
     return counted.select("page_id", "review_count", fx.page_count("review_count", page_size).alias("page_count"))
@@ -109,30 +113,37 @@ def _blocks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per review block of every stored page, in document order, with the block's id."""
     return _blocks(spark, base_dir).select("page_id", "position", "block_id")
 
 
 def review_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review block's body text (inner span of the review-body span), white space kept."""
     return _blocks(spark, base_dir).select("page_id", "position", "text")
 
 
 def review_stars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review block's rating: the first word of its a-icon-alt span."""
     return _blocks(spark, base_dir).select("page_id", "position", "stars")
 
 
 def review_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reviewer's country: the review-date line without its first two and last four words."""
     return _blocks(spark, base_dir).select("page_id", "position", "country")
 
 
 def review_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review's date from the last three words of the review-date line, as dd/MM/yyyy."""
     return _blocks(spark, base_dir).select("page_id", "position", "date")
 
 
 def review_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review's size variant: the third word of the format strip's first child, '' without a strip."""
     return _blocks(spark, base_dir).select("page_id", "position", "size")
 
 
 def review_colour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each review's colour variant: the last word of the format strip's last child, '' without a strip."""
     return _blocks(spark, base_dir).select("page_id", "position", "colour")
 
 
@@ -172,10 +183,12 @@ def listing_table(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame
 
 
 def product_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product table from the current copy of every stored product page."""
     return product_table(current_pages(spark, base_dir))
 
 
 def listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listing table from the current copy of every stored review-listing page."""
     return listing_table(current_pages(spark, base_dir)).select(
         "url", "page_id", "next_url", "review_count", F.col("n_blocks").alias("blocks")
     )
@@ -208,6 +221,7 @@ def canonical_product_url(url, base_url: str = fx.SITE_BASE) -> "F.Column":
 
 
 def normalize_target_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every requested product URL with its canonical form, or NULL when it names no product."""
     targets = read_table(spark, base_dir, "crawl_targets")
     return targets.select("target_id", "product_url", canonical_product_url("product_url").alias("canonical"))
 

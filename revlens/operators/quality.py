@@ -138,6 +138,7 @@ def price_percentiles(typed: DataFrame, key: str, quantiles=(0.5, 0.9)) -> DataF
 
 
 def approx_price_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th percentile price per reviewer country, within half a percent."""
     return price_percentiles(typed_review_records(spark, base_dir), "country")
 
 

@@ -221,14 +221,17 @@ def sales_by(typed: DataFrame, key: str) -> DataFrame:
 
 
 def sales_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summed price per size variant, in size order."""
     return sales_by(typed_review_records(spark, base_dir), "size").orderBy("size")
 
 
 def sales_by_colour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summed price per colour variant, in colour order."""
     return sales_by(typed_review_records(spark, base_dir), "colour").orderBy("colour")
 
 
 def sales_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summed price per reviewer country (exact strings, flags and spacing included)."""
     return sales_by(typed_review_records(spark, base_dir), "country")
 
 
@@ -392,6 +395,7 @@ def summaries_for_selections(typed: DataFrame, selections: DataFrame) -> DataFra
 
 
 def dashboard_all_selections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPIs and sales breakdowns for every saved selection at once, tagged with ``selection_id``."""
     return summaries_for_selections(
         typed_review_records(spark, base_dir), read_table(spark, base_dir, "facet_selections")
     )
@@ -449,10 +453,12 @@ def product_kpis(typed: DataFrame) -> DataFrame:
 
 
 def kpis_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's KPIs for every product: reviews, number of sales, averages and summed price."""
     return product_kpis(typed_review_records(spark, base_dir))
 
 
 def kpi_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's dashboard labels: 'x out of 5' and 'y Pounds'."""
     k = product_kpis(typed_review_records(spark, base_dir))
     return k.select(
         "product_url",
@@ -462,6 +468,7 @@ def kpi_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star_glyphs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's exact mean rating and one ':star:' per star of its rounded mean."""
     typed = typed_review_records(spark, base_dir)
     agg = typed.groupBy("product_url").agg(F.sum("stars").alias("s"), F.count("stars").alias("n"))
     r = avg_rating_of("s", "n")

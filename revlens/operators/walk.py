@@ -237,11 +237,13 @@ def walk_all(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def pagination_walk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listing pages every stored product's walk visits, in order."""
     _, _, visited = walk_all(spark, base_dir)
     return visited
 
 
 def pagination_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each product's walk got, against the announced page count, and why it stopped."""
     nodes, starts, visited = walk_all(spark, base_dir)
     return walk_summary(nodes, starts, visited).select(
         "product_url", "expected_pages", "walked_pages", "blocks", "stop"

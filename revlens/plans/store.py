@@ -56,6 +56,8 @@ def store_view_as_csv(spark: SparkSession, df: DataFrame, view_name: str, out_di
 
 def review_table_to_csv(spark: SparkSession, base_dir: str, view_name: str = "reviews",
                         out_dir: str | None = None) -> DataFrame:
+    """Store job: register the review records under a replaceable view name, overwrite one folder with
+    a single headed CSV part file of their eight fields, and read it back as strings."""
     out_dir = out_dir or new_run_dir(spark, "review-csv")
     return store_view_as_csv(spark, review_records(spark, base_dir), view_name, out_dir)
 
