@@ -128,12 +128,25 @@ def latest_updates(spark: SparkSession, path: str, schema: StructType, keys: lis
 
 def _source(spark: SparkSession, base_dir: str, transport: Transport | None, topics: list[str] | None,
             starting: str = "earliest", max_files_per_trigger: int | None = None,
-            run: StreamRun | None = None) -> DataFrame:
+            run: StreamRun | None = None, late_delay: str | None = None) -> DataFrame:
+    """The subscribed messages, each (topic, partition, offset) once.
+
+    A broker delivers every (topic, partition, offset) once, so only captured
+    message folders, which may hold a message twice, are deduplicated; that
+    keeps one state entry per message, or only those within ``late_delay`` of
+    the latest message time when a delay is given (with a watermark).
+    """
     t = transport or stored_messages(base_dir)
     started_at = None
     if starting == "latest" and t.kind == "files":
         started_at = subscription_start(spark, run.checkpoint.rstrip("/") + "-started")
-    return read_stream(spark, t, topics, starting, max_files_per_trigger, started_at)
+    stream = read_stream(spark, t, topics, starting, max_files_per_trigger, started_at)
+    if late_delay is not None:
+        stream = stream.withWatermark("timestamp", late_delay)
+    if t.kind == "kafka":
+        return stream
+    keys = ["topic", "partition", "offset"]
+    return stream.dropDuplicatesWithinWatermark(keys) if late_delay is not None else stream.dropDuplicates(keys)
 
 
 # --- subscribers ---------------------------------------------------------------------
@@ -151,7 +164,7 @@ def topic_subscribe(spark: SparkSession, base_dir: str, topic: str = FRAGMENTS_T
     """Subscribe to one topic from ``start`` and deliver each message once with its metadata."""
     run = run or StreamRun.create(spark, "subscribe")
     stream = _source(spark, base_dir, transport, [topic], start, max_files_per_trigger, run)
-    return subscribe_to_folder(spark, stream.dropDuplicates(["partition", "offset"]), run)
+    return subscribe_to_folder(spark, stream, run)
 
 
 def consume_topic_to_console(spark: SparkSession, base_dir: str, topic: str = RECORDS_TOPIC,
@@ -161,7 +174,6 @@ def consume_topic_to_console(spark: SparkSession, base_dir: str, topic: str = RE
     console-style (a preview of each batch) and kept, resuming from the checkpoint."""
     run = run or StreamRun.create(spark, "consume")
     stream = _source(spark, base_dir, transport, [topic], "earliest", max_files_per_trigger)
-    stream = stream.dropDuplicates(["partition", "offset"])
     run_until_caught_up(stream.writeStream.foreachBatch(BatchFolderSink(run.output, preview_rows)), run.checkpoint)
     return read_batch_folders(spark, run.output, stream.schema)
 
@@ -171,7 +183,7 @@ def stream_console_sink(spark: SparkSession, base_dir: str, transport: Transport
     """Every message of all topics as a readable line: metadata plus key and value as UTF-8 text."""
     run = run or StreamRun.create(spark, "console")
     stream = _source(spark, base_dir, transport, None, "earliest", max_files_per_trigger)
-    lines = stream.dropDuplicates(["topic", "partition", "offset"]).select(
+    lines = stream.select(
         "topic", "partition", "offset", "timestamp",
         mx.readable_text("key").alias("key_text"), mx.readable_text("value").alias("value_text"),
     )
@@ -184,7 +196,7 @@ def stream_fragments_to_reviews(spark: SparkSession, base_dir: str, transport: T
     """Streamed raw page fragments -> the eight raw review fields."""
     run = run or StreamRun.create(spark, "fragments")
     stream = _source(spark, base_dir, transport, [FRAGMENTS_TOPIC], "earliest", max_files_per_trigger)
-    rows = fragment_fields(stream.dropDuplicates(["partition", "offset"]), ["partition", "offset"])
+    rows = fragment_fields(stream, ["partition", "offset"])
     return subscribe_to_folder(spark, rows, run)
 
 
@@ -220,7 +232,6 @@ def stream_records_to_table(spark: SparkSession, base_dir: str, transport: Trans
     quarantining undecodable payloads with their reason; returns the table."""
     run = run or StreamRun.create(spark, "ingest")
     stream = _source(spark, base_dir, transport, [RECORDS_TOPIC], "earliest", max_files_per_trigger)
-    stream = stream.dropDuplicates(["partition", "offset"])
     table = os.path.join(run.output, "reviews")
     sink = IngestSink(table, os.path.join(run.output, "quarantine"))
     run_until_caught_up(stream.writeStream.foreachBatch(sink), run.checkpoint)
@@ -239,7 +250,7 @@ def _aggregate_updates(spark: SparkSession, agg: DataFrame, run: StreamRun, keys
 
 def _typed_records_stream(spark, base_dir, transport, max_files_per_trigger) -> DataFrame:
     stream = _source(spark, base_dir, transport, [RECORDS_TOPIC], "earliest", max_files_per_trigger)
-    return typed_record_rows(stream.dropDuplicates(["partition", "offset"]))
+    return typed_record_rows(stream)
 
 
 def stream_sales_by_country(spark: SparkSession, base_dir: str, transport: Transport | None = None,
@@ -285,8 +296,8 @@ def stream_hourly_review_counts(spark: SparkSession, base_dir: str, transport: T
     latest time seen still count, and lets the state of closed hours go.
     """
     run = run or StreamRun.create(spark, "hourly")
-    stream = _source(spark, base_dir, transport, [RECORDS_TOPIC], "earliest", max_files_per_trigger)
-    stream = stream.withWatermark("timestamp", late_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    stream = _source(spark, base_dir, transport, [RECORDS_TOPIC], "earliest", max_files_per_trigger,
+                     late_delay=late_delay)
     rows = decode_records(stream, ["timestamp"]).where(F.col("product_url").isNotNull())
     agg = rows.groupBy(F.window("timestamp", "1 hour").alias("w"), "product_url").agg(
         F.count(F.lit(1)).alias("reviews")
@@ -307,7 +318,6 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str, transport: Transpo
     run = run or StreamRun.create(spark, "dedup")
     stream = _source(spark, base_dir, transport, [RECORDS_TOPIC, FRAGMENTS_TOPIC], "earliest",
                      max_files_per_trigger)
-    stream = stream.dropDuplicates(["topic", "partition", "offset"])
     digest = F.when(
         F.col("value").isNull(),
         F.concat(F.lit("message:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string")),
