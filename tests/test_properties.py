@@ -83,3 +83,22 @@ def test_analytics_plans_stay_in_the_jvm(spark, sf_small):
     for fn in (rv.sales_summary, rv.dashboard_all_selections, rv.kpis_by_product, rv.facet_values):
         plan = _plan(fn(spark, sf_small))
         assert "Python" not in plan and "MapInPandas" not in plan, fn.__name__
+
+
+def test_current_copies_keep_page_bodies_in_place(spark, sf_small):
+    from revlens.operators.pages import current_pages
+
+    plan = _plan(current_pages(spark, sf_small))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_walk_expansion_joins_are_broadcast(spark, sf_small):
+    from revlens.operators import walk as wk
+
+    nodes = wk.page_nodes(wk.current_pages(spark, sf_small))
+    jumps = [wk.link_table(nodes).select("url", "ptr")]
+    jumps.append(wk._double(jumps[0], True))
+    segments = spark.createDataFrame([("p", 1, "u")], "product_url string, k long, url string")
+    plan = _plan(wk._expand(segments, jumps, 2, True))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in plan
