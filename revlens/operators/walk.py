@@ -29,9 +29,9 @@ from revlens.functions.html_pass import parse_pages
 from revlens.operators.pages import PRODUCT_URL_PATTERN, current_pages
 from revlens.session import cut_lineage
 
-# The first round of every walk covers 2^FIRST_CHUNK_LEVEL pages; most
+# The first round of every walk covers 2^FIRST_CHUNK_LEVEL pages (16); most
 # listings end within it.
-FIRST_CHUNK_LEVEL = 3
+FIRST_CHUNK_LEVEL = 4
 # Jump tables hold one (url, url) row per stored page; up to this many rows
 # they are broadcast to the walk's joins, beyond it the joins shuffle by URL.
 BROADCAST_PAGE_LIMIT = 1_000_000
@@ -128,7 +128,7 @@ def walk(nodes: DataFrame, starts: DataFrame, first_level: int = FIRST_CHUNK_LEV
     """Visited pages of every walk: (product_url, page_no, url, page_id).
 
     Round r appends the next 2^(first_level + r - 1) pages of every active
-    walk (chunks of 8, 16, 32, ... pages), cuts each walk at its first repeated
+    walk (chunks of 16, 32, 64, ... pages), cuts each walk at its first repeated
     URL and at its bound, and keeps walking only those whose chunk came out
     whole, are below their bound and whose last page links to a stored page.
     Finished walks are set aside, so later rounds only touch active walks.
