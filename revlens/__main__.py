@@ -84,9 +84,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables or not args.output:
         parser.error(f"unknown job or missing folders; jobs: {', '.join(sorted(JOBS))}")
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"revlens-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"revlens-{args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # No web UI unless the submitter asks for one with --conf spark.ui.enabled=true.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = JOBS[args.job](spark, args.tables)
     writer = result.write.mode("overwrite")
     if args.format == "csv":

@@ -25,7 +25,9 @@ def csv_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     """Overwrite a folder with headed CSV of every review record and read it back.
 
     The write is parallel (one part file per partition); page_no and position
-    are written as decimal digits and read back as strings.
+    are written as decimal digits and read back as strings. Without
+    ``out_dir`` the job writes to a new folder of its own; a given ``out_dir``
+    has its contents replaced, which is what the job is for.
     """
     out_dir = out_dir or new_run_dir(spark, "csv-sink")
     rows = review_records(spark, base_dir).select(
