@@ -1,7 +1,7 @@
 """Run one job from the command line and store its result.
 
     python -m revlens list
-    python -m revlens sales_summary <tables folder> <output folder> [--format parquet|csv] [--show N]
+    python -m revlens sales_summary <tables folder> <output folder> [--format parquet|csv] [--show N] [--ui]
 
 The tables folder holds one ``<name>.parquet`` per table. Spark settings come
 from the usual places (``spark-submit --conf``, ``spark-defaults.conf``); set
@@ -78,18 +78,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=0, help="also print this many result rows")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     if args.job not in JOBS or not args.tables or not args.output:
         parser.error(f"unknown job or missing folders; jobs: {', '.join(sorted(JOBS))}")
-    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
     builder = SparkSession.builder.appName(f"revlens-{args.job}")
-    if not SparkConf().contains("spark.ui.enabled"):
-        # No web UI unless the submitter asks for one with --conf spark.ui.enabled=true.
+    if not args.ui:
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     result = JOBS[args.job](spark, args.tables)
