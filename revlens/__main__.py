@@ -3,7 +3,8 @@
     python -m revlens list
     python -m revlens sales_summary <tables folder> <output folder> [--format parquet|csv] [--show N] [--ui]
 
-The tables folder holds one ``<name>.parquet`` per table. Spark settings come
+The tables folder holds one ``<name>.parquet`` per table; for the ``csv_*``
+jobs it is the folder of exported CSV files instead. Spark settings come
 from the usual places (``spark-submit --conf``, ``spark-defaults.conf``); set
 ``spark.checkpoint.dir`` to shared storage on a cluster.
 """
@@ -15,6 +16,7 @@ import sys
 
 from revlens.operators import extract, insights, messages, model, pages, quality, reviews, walk
 from revlens.plans import crawl, dashboard, store
+from revlens.sources import csv_files
 from revlens.streaming import jobs
 
 JOBS = {
@@ -36,6 +38,11 @@ JOBS = {
     "csv_sink": store.csv_sink,
     "single_file_export": store.single_file_export,
     "type_review_records": reviews.type_review_records,
+    # exported CSV folders (the folder argument is the export folder)
+    "csv_scan": csv_files.csv_scan,
+    "csv_scan_typed": csv_files.csv_scan_typed,
+    "csv_skip_bad_lines": csv_files.csv_skip_bad_lines,
+    "csv_discovery": csv_files.csv_discovery_files,
     # dashboard
     "sales_summary": reviews.sales_summary,
     "dashboard_all_selections": reviews.dashboard_all_selections,
