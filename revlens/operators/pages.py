@@ -244,3 +244,58 @@ c AS (SELECT *, regexp_extract(path, '^(?:/[^/]*)*?/(?:dp|gp/product)/([^/]*)',
 SELECT target_id, product_url,
   CASE WHEN ok AND code <> '' THEN 'https://shop.example/dp/' || code END AS canonical FROM c
 """
+
+
+# --- reference SQL (DuckDB) for the simple page fields --------------------------------
+# Regular expressions over the stored markup. They rely on how the stored pages
+# write these elements (attribute order, text without nested tags), which the
+# HTML pass does not; they serve as an independent statement of the results.
+
+_SQL_DECODE_ENTITIES = (
+    "replace(replace(replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
+    "'&#39;', ''''), '&nbsp;', chr(160)), '&amp;', '&')"
+)
+_SQL_STRIP = "regexp_replace({x}, '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g')"
+
+_SQL_COUNT_PIECE = """
+WITH p AS (SELECT page_id, url,
+    regexp_extract(html, '<div[^>]*data-hook="cr-filter-info-review-rating-count"[^>]*>([^<]*)</div>', 1) AS t,
+    regexp_matches(html, '<div[^>]*data-hook="cr-filter-info-review-rating-count"') AS has
+  FROM crawled_pages WHERE html IS NOT NULL),
+q AS (SELECT page_id, url, CASE WHEN has THEN replace(string_split(""" + _SQL_STRIP.format(x="t") + """, ' ')[4], ',', '')
+  END AS piece FROM p),
+c AS (SELECT page_id, url, CASE WHEN regexp_full_match(piece, '[0-9]+') THEN CAST(piece AS BIGINT) END AS review_count
+  FROM q)
+"""
+
+REVIEW_COUNT_SQL = _SQL_COUNT_PIECE + "SELECT page_id, url, review_count FROM c"
+PAGE_COUNT_SQL = _SQL_COUNT_PIECE + "SELECT page_id, review_count, (review_count + 9) // 10 AS page_count FROM c"
+
+ALL_REVIEWS_LINK_SQL = """
+SELECT page_id, url, CASE WHEN regexp_matches(html, '<a [^>]*data-hook="see-all-reviews-link-foot"[^>]*href="[^"]*"')
+  THEN 'https://shop.example' || """ + _SQL_DECODE_ENTITIES.format(
+    x="""regexp_extract(html, '<a [^>]*data-hook="see-all-reviews-link-foot"[^>]*href="([^"]*)"', 1)""") + """
+  END AS reviews_url
+FROM crawled_pages WHERE html IS NOT NULL
+"""
+
+NEXT_PAGE_LINK_SQL = """
+SELECT page_id, url, CASE WHEN regexp_matches(html, '<li class="a-last"><a href="[^"]*"')
+  THEN 'https://shop.example' || """ + _SQL_DECODE_ENTITIES.format(
+    x="""regexp_extract(html, '<li class="a-last"><a href="([^"]*)"', 1)""") + """
+  END AS next_url
+FROM crawled_pages WHERE html IS NOT NULL
+"""
+
+
+def _sql_first_span_text(attribute: str, name: str) -> str:
+    text = _SQL_DECODE_ENTITIES.format(x=f"""regexp_extract(html, '<span [^>]*{attribute}[^>]*>([^<]*)</span>', 1)""")
+    return f"""
+SELECT page_id, url, CASE WHEN regexp_matches(html, '<span [^>]*{attribute}[^>]*>')
+  THEN {_SQL_STRIP.format(x=text)} END AS {name}
+FROM crawled_pages WHERE html IS NOT NULL
+"""
+
+
+PRODUCT_TITLE_SQL = _sql_first_span_text('id="productTitle"', "title")
+PRODUCT_PRICE_SQL = _sql_first_span_text('class="a-offscreen"', "price")

@@ -61,3 +61,20 @@ MORE_CASES = [
 def test_more_reference_sql(spark, request, which, name, fn, sql):
     base = request.getfixturevalue(which)
     assert_same(fn(spark, base), base, sql)
+
+
+PAGE_CASES = [
+    ("review_count", pg.review_count, pg.REVIEW_COUNT_SQL),
+    ("page_count", pg.page_count, pg.PAGE_COUNT_SQL),
+    ("all_reviews_link", pg.all_reviews_link, pg.ALL_REVIEWS_LINK_SQL),
+    ("next_page_link", pg.next_page_link, pg.NEXT_PAGE_LINK_SQL),
+    ("product_title", pg.product_title, pg.PRODUCT_TITLE_SQL),
+    ("product_price", pg.product_price, pg.PRODUCT_PRICE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", PAGE_CASES, ids=[c[0] for c in PAGE_CASES])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd", "sf_tiny"])
+def test_page_reference_sql(spark, request, which, name, fn, sql):
+    base = request.getfixturevalue(which)
+    assert_same(fn(spark, base), base, sql)
