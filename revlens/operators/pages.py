@@ -299,3 +299,60 @@ FROM crawled_pages WHERE html IS NOT NULL
 
 PRODUCT_TITLE_SQL = _sql_first_span_text('id="productTitle"', "title")
 PRODUCT_PRICE_SQL = _sql_first_span_text('class="a-offscreen"', "price")
+
+# Review blocks: each page split at its review-block start tags; a block's
+# fields are read from its part of the page.
+_SQL_BLOCK_FIELDS = r"""
+WITH s AS (SELECT page_id, string_split_regex(html, '<div [^>]*data-hook="review"[^>]*>') AS parts,
+                  regexp_extract_all(html, '<div [^>]*data-hook="review"[^>]*>') AS heads
+           FROM crawled_pages WHERE html IS NOT NULL),
+b AS (SELECT page_id, CAST(i - 1 AS INTEGER) AS position, heads[i] AS head, parts[i + 1] AS seg
+      FROM s, range(1, len(heads) + 1) AS r(i)),
+f AS (SELECT page_id, position,
+    CASE WHEN regexp_matches(head, ' id="[^"]*"') THEN regexp_extract(head, ' id="([^"]*)"', 1) END AS block_id,
+    CASE WHEN regexp_matches(seg, '<span class="[^"]*a-icon-alt[^"]*">')
+         THEN regexp_extract(seg, '<span class="[^"]*a-icon-alt[^"]*">([^<]*)</span>', 1) END AS stars_text,
+    CASE WHEN regexp_matches(seg, '<span data-hook="review-date"')
+         THEN """ + _SQL_DECODE_ENTITIES.format(
+    x="""regexp_extract(seg, '<span data-hook="review-date"[^>]*>([^<]*)</span>', 1)""") + r""" END AS line,
+    regexp_matches(seg, '<a data-hook="format-strip"') AS has_strip,
+    regexp_extract(seg, '<a data-hook="format-strip"[^>]*>(.*?)</a>', 1) AS strip,
+    CASE WHEN regexp_matches(seg, '<span data-hook="review-body"[^>]*><span>')
+         THEN """ + _SQL_DECODE_ENTITIES.format(
+    x="""replace(regexp_extract(seg, '<span data-hook="review-body"[^>]*><span>(.*?)</span></span>', 1), '<br/>', '')"""
+) + r""" END AS body
+  FROM b),
+g AS (SELECT *, string_split(line, ' ') AS pieces,
+    array_to_string(list_slice(string_split(line, ' '), -3, -1), ' ') AS raw_date,
+    """ + _SQL_DECODE_ENTITIES.format(
+    x="CASE WHEN strip = '' OR starts_with(strip, '<') THEN NULL ELSE regexp_extract(strip, '^([^<]*)', 1) END"
+) + r""" AS first_child,
+    """ + _SQL_DECODE_ENTITIES.format(
+    x="CASE WHEN strip = '' OR ends_with(strip, '>') THEN NULL ELSE regexp_extract(strip, '([^>]*)$', 1) END"
+) + r""" AS last_child
+  FROM f),
+fields AS (SELECT page_id, position, block_id, body AS text,
+    string_split(stars_text, ' ')[1] AS stars,
+    CASE WHEN line IS NULL THEN NULL WHEN len(pieces) >= 7
+         THEN array_to_string(list_slice(pieces, 3, len(pieces) - 4), ' ') ELSE '' END AS country,
+    strftime(CASE
+      WHEN regexp_full_match(raw_date, '[0-9]{1,2} [A-Za-z]+ [0-9]{4}')
+        THEN coalesce(try_strptime(raw_date, '%d %B %Y'), try_strptime(raw_date, '%d %b %Y'))
+      WHEN regexp_full_match(raw_date, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}')
+        THEN coalesce(try_strptime(raw_date, '%B %d, %Y'), try_strptime(raw_date, '%b %d, %Y'))
+    END, '%d/%m/%Y') AS date,
+    CASE WHEN has_strip THEN COALESCE(string_split(first_child, ' ')[3], '') ELSE '' END AS size,
+    CASE WHEN has_strip THEN COALESCE(string_split(last_child, ' ')[-1], '') ELSE '' END AS colour
+  FROM g)
+"""
+
+REVIEW_BLOCKS_SQL = _SQL_BLOCK_FIELDS + "SELECT page_id, position, block_id FROM fields"
+REVIEW_TEXT_SQL = _SQL_BLOCK_FIELDS + "SELECT page_id, position, text FROM fields"
+REVIEW_STARS_SQL = _SQL_BLOCK_FIELDS + "SELECT page_id, position, stars FROM fields"
+REVIEW_COUNTRY_SQL = _SQL_BLOCK_FIELDS + "SELECT page_id, position, country FROM fields"
+REVIEW_DATE_SQL = _SQL_BLOCK_FIELDS + "SELECT page_id, position, date FROM fields"
+REVIEW_SIZE_SQL = _SQL_BLOCK_FIELDS + "SELECT page_id, position, size FROM fields"
+REVIEW_COLOUR_SQL = _SQL_BLOCK_FIELDS + "SELECT page_id, position, colour FROM fields"
+ASSEMBLE_RECORDS_SQL = _SQL_BLOCK_FIELDS + (
+    "SELECT page_id, position, text, stars, country, date, size, colour FROM fields"
+)

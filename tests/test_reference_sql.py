@@ -78,3 +78,22 @@ PAGE_CASES = [
 def test_page_reference_sql(spark, request, which, name, fn, sql):
     base = request.getfixturevalue(which)
     assert_same(fn(spark, base), base, sql)
+
+
+BLOCK_CASES = [
+    ("review_blocks", pg.review_blocks, pg.REVIEW_BLOCKS_SQL),
+    ("review_text", pg.review_text, pg.REVIEW_TEXT_SQL),
+    ("review_stars", pg.review_stars, pg.REVIEW_STARS_SQL),
+    ("review_country", pg.review_country, pg.REVIEW_COUNTRY_SQL),
+    ("review_date", pg.review_date, pg.REVIEW_DATE_SQL),
+    ("review_size", pg.review_size, pg.REVIEW_SIZE_SQL),
+    ("review_colour", pg.review_colour, pg.REVIEW_COLOUR_SQL),
+    ("assemble_records", pg.assemble_records, pg.ASSEMBLE_RECORDS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", BLOCK_CASES, ids=[c[0] for c in BLOCK_CASES])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd", "sf_tiny"])
+def test_block_reference_sql(spark, request, which, name, fn, sql):
+    base = request.getfixturevalue(which)
+    assert_same(fn(spark, base), base, sql)
