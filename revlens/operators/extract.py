@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields as fx
 from revlens.functions.html_pass import blocks_of
-from revlens.operators.pages import PRODUCT_URL_PATTERN, block_fields, crawled_pages, current_copies
-from revlens.operators.walk import page_nodes, walk, walk_starts, walk_summary
+from revlens.operators.pages import (
+    _SQL_BLOCK_FIELDS,
+    _SQL_DECODE_ENTITIES,
+    _SQL_STRIP,
+    PRODUCT_URL_PATTERN,
+    block_fields,
+    crawled_pages,
+    current_copies,
+)
+from revlens.operators.walk import WALK_CTES_SQL, page_nodes, walk, walk_starts, walk_summary
 from revlens.session import cut_lineage
 
 RECORD_COLUMNS = ["product_url", "page_no", "position", "colour", "country", "date", "price", "size",
@@ -151,3 +159,68 @@ def extraction_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every failed or incomplete extraction step of the stored products, with its reason."""
     run = ExtractionRun(spark, base_dir)
     return run.errors(stored_product_urls(run.pages))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+
+_SQL_PRODUCT_TEXT = (
+    "CASE WHEN regexp_matches(html, '<span [^>]*{attr}[^>]*>') THEN "
+    + _SQL_STRIP.format(x=_SQL_DECODE_ENTITIES.format(
+        x="regexp_extract(html, '<span [^>]*{attr}[^>]*>([^<]*)</span>', 1)")) + " END"
+)
+
+_SQL_RECORDS = (
+    "WITH RECURSIVE " + WALK_CTES_SQL + ", "
+    + _SQL_BLOCK_FIELDS.strip()[len("WITH "):]
+    + """,
+product AS (SELECT url AS product_url,
+    """ + _SQL_PRODUCT_TEXT.replace("{attr}", 'id="productTitle"') + """ AS title_raw,
+    """ + _SQL_PRODUCT_TEXT.replace("{attr}", 'class="a-offscreen"') + """ AS price_raw FROM n),
+records AS (SELECT v.product_url, v.page_no, f.position, f.colour, f.country, f.date,
+    substring(p.price_raw, 2) AS price, f.size, f.stars, f.text,
+    substring(p.title_raw, 1, greatest(length(p.title_raw) - 19, 0)) AS title, v.bound
+  FROM visited v JOIN fields f ON f.page_id = v.page_id LEFT JOIN product p ON p.product_url = v.product_url)
+"""
+)
+
+EXTRACT_REVIEWS_SQL = _SQL_RECORDS + (
+    "SELECT product_url, page_no, position, colour, country, date, price, size, stars, text, title FROM records"
+)
+EXTRACT_REVIEWS_DROP_LAST_PAGE_SQL = _SQL_RECORDS + (
+    "SELECT product_url, page_no, position, colour, country, date, price, size, stars, text, title FROM records "
+    "WHERE page_no < bound"
+)
+ATTACH_PRODUCT_SQL = _SQL_RECORDS + "SELECT product_url, page_no, position, title, price FROM records"
+
+PRODUCT_DETAILS_SQL = _SQL_RECORDS + r"""
+SELECT n.url AS product_url, n.page_id, p.title_raw, p.price_raw, n.reviews_url
+FROM n JOIN product p ON p.product_url = n.url
+WHERE regexp_full_match(n.url, 'https://shop\.example/dp/[^/?#]+')
+"""
+
+LISTING_DETAILS_SQL = _SQL_RECORDS + r"""
+SELECT url, page_id, next_url, review_count,
+  CAST(len(regexp_extract_all(html, '<div [^>]*data-hook="review"[^>]*>')) AS INTEGER) AS blocks
+FROM n WHERE starts_with(url, 'https://shop.example/product-reviews/')
+"""
+
+PAGINATION_COVERAGE_SQL = _SQL_RECORDS + r""",
+nb AS (SELECT url, len(regexp_extract_all(html, '<div [^>]*data-hook="review"[^>]*>')) AS blocks FROM n),
+walked AS (SELECT v.product_url, COUNT(*) AS walked, SUM(nb.blocks) AS blocks, MAX(v.page_no) AS last_k,
+    arg_max(v.url, v.page_no) AS last_url
+  FROM visited v JOIN nb ON nb.url = v.url GROUP BY v.product_url),
+prod AS (SELECT url AS product_url, reviews_url FROM n WHERE regexp_full_match(url, 'https://shop\.example/dp/[^/?#]+'))
+SELECT prod.product_url, s.bound AS expected_pages, CAST(COALESCE(a.walked, 0) AS INTEGER) AS walked_pages,
+  CAST(COALESCE(a.blocks, 0) AS BIGINT) AS blocks,
+  CASE WHEN prod.reviews_url IS NULL THEN 'no_link'
+       WHEN s.start_url IS NULL THEN 'missing'
+       WHEN s.bound = 0 THEN 'bound'
+       WHEN s.bound IS NOT NULL AND a.last_k >= s.bound THEN 'bound'
+       WHEN ln.next_url IS NULL THEN 'last_page'
+       WHEN nn.url IS NULL THEN 'missing'
+       ELSE 'loop' END AS stop
+FROM prod LEFT JOIN start s ON s.product_url = prod.product_url
+  LEFT JOIN walked a ON a.product_url = prod.product_url
+  LEFT JOIN n ln ON ln.url = a.last_url
+  LEFT JOIN n nn ON nn.url = ln.next_url
+"""

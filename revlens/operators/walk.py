@@ -26,7 +26,12 @@ from pyspark.sql import functions as F
 
 from revlens.functions import fields as fx
 from revlens.functions.html_pass import parse_pages
-from revlens.operators.pages import PRODUCT_URL_PATTERN, current_pages
+from revlens.operators.pages import (
+    _SQL_DECODE_ENTITIES,
+    _SQL_STRIP,
+    PRODUCT_URL_PATTERN,
+    current_pages,
+)
 from revlens.session import cut_lineage
 
 # The first round of every walk covers 2^FIRST_CHUNK_LEVEL pages (16); most
@@ -248,3 +253,43 @@ def pagination_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return walk_summary(nodes, starts, visited).select(
         "product_url", "expected_pages", "walked_pages", "blocks", "stop"
     )
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+# The walk as a recursive query over the current copies, carrying each walk's
+# visited URLs; page fields are read with the regular expressions of
+# ``revlens.operators.pages``.
+
+WALK_CTES_SQL = r"""
+cur AS (
+  SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, arg_max(html, (fetched_at, page_id)) AS html
+  FROM crawled_pages WHERE http_status = 200 AND html IS NOT NULL GROUP BY url),
+node AS (SELECT url, page_id, html,
+    CASE WHEN regexp_matches(html, '<a [^>]*data-hook="see-all-reviews-link-foot"[^>]*href="[^"]*"')
+      THEN 'https://shop.example' || """ + _SQL_DECODE_ENTITIES.format(
+    x="""regexp_extract(html, '<a [^>]*data-hook="see-all-reviews-link-foot"[^>]*href="([^"]*)"', 1)""") + r"""
+    END AS reviews_url,
+    CASE WHEN regexp_matches(html, '<li class="a-last"><a href="[^"]*"')
+      THEN 'https://shop.example' || """ + _SQL_DECODE_ENTITIES.format(
+    x="""regexp_extract(html, '<li class="a-last"><a href="([^"]*)"', 1)""") + r""" END AS next_url,
+    CASE WHEN regexp_matches(html, '<div[^>]*data-hook="cr-filter-info-review-rating-count"') THEN
+      replace(string_split(""" + _SQL_STRIP.format(
+    x="""regexp_extract(html, '<div[^>]*data-hook="cr-filter-info-review-rating-count"[^>]*>([^<]*)</div>', 1)""") + r""",
+      ' ')[4], ',', '') END AS count_piece
+  FROM cur),
+n AS (SELECT *, CASE WHEN regexp_full_match(count_piece, '[0-9]+') THEN CAST(count_piece AS BIGINT) END AS review_count
+  FROM node),
+start AS (SELECT p.url AS product_url, p.reviews_url AS start_url, (f.review_count + 9) // 10 AS bound
+  FROM n p JOIN n f ON f.url = p.reviews_url
+  WHERE regexp_full_match(p.url, 'https://shop\.example/dp/[^/?#]+')),
+w(product_url, k, url, bound, seen) AS (
+  SELECT product_url, 1, start_url, bound, [start_url] FROM start WHERE bound IS NULL OR bound > 0
+  UNION ALL
+  SELECT w.product_url, w.k + 1, x.next_url, w.bound, list_append(w.seen, x.next_url)
+  FROM w JOIN n x ON x.url = w.url JOIN n y ON y.url = x.next_url
+  WHERE (w.bound IS NULL OR w.k < w.bound) AND NOT list_contains(w.seen, x.next_url)),
+visited AS (SELECT w.product_url, CAST(w.k AS INTEGER) AS page_no, w.url, n.page_id, w.bound
+  FROM w JOIN n ON n.url = w.url)
+"""
+
+PAGINATION_WALK_SQL = "WITH RECURSIVE " + WALK_CTES_SQL + "SELECT product_url, page_no, url, page_id FROM visited"

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.extract import ExtractionRun
+from revlens.operators.extract import _SQL_RECORDS, ExtractionRun
 from revlens.operators.pages import canonical_product_url
 from revlens.session import new_run_dir, read_table
 
@@ -35,3 +35,16 @@ def crawl_to_review_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole extract job; returns the written review table."""
     out_dir = run_crawl(spark, base_dir)
     return spark.read.parquet(os.path.join(out_dir, "reviews"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+
+CRAWL_TO_REVIEW_TABLE_SQL = _SQL_RECORDS + r""",
+tt AS (SELECT regexp_replace(product_url, '^\s+|\s+$', '', 'g') AS u FROM crawl_targets),
+tp AS (SELECT regexp_full_match(u, '(?i:https?://shop\.example)([/?#].*)?') AS ok,
+        regexp_extract(regexp_extract(u, '^(?i:https?://shop\.example)(/[^?#]*)?', 1),
+                       '^(?:/[^/]*)*?/(?:dp|gp/product)/([^/]*)', 1) AS code FROM tt),
+wanted AS (SELECT DISTINCT 'https://shop.example/dp/' || code AS product_url FROM tp WHERE ok AND code <> '')
+SELECT product_url, page_no, position, colour, country, date, price, size, stars, text, title
+FROM records WHERE product_url IN (SELECT product_url FROM wanted)
+"""

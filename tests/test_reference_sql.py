@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from revlens.operators import extract, walk
 from revlens.operators import messages as ms
 from revlens.operators import pages as pg
-from revlens.plans import store
+from revlens.plans import crawl, store
 from revlens.streaming import jobs
 from tests.oracle import assert_same
 
@@ -97,3 +98,23 @@ BLOCK_CASES = [
 def test_block_reference_sql(spark, request, which, name, fn, sql):
     base = request.getfixturevalue(which)
     assert_same(fn(spark, base), base, sql)
+
+
+WALK_CASES = [
+    ("pagination_walk", walk.pagination_walk, walk.PAGINATION_WALK_SQL),
+    ("pagination_coverage", walk.pagination_coverage, extract.PAGINATION_COVERAGE_SQL),
+    ("extract_reviews", extract.extract_reviews, extract.EXTRACT_REVIEWS_SQL),
+    ("extract_reviews_drop_last_page", extract.extract_reviews_drop_last_page,
+     extract.EXTRACT_REVIEWS_DROP_LAST_PAGE_SQL),
+    ("attach_product", extract.attach_product, extract.ATTACH_PRODUCT_SQL),
+    ("product_details", pg.product_details, extract.PRODUCT_DETAILS_SQL),
+    ("listing_details", pg.listing_details, extract.LISTING_DETAILS_SQL),
+    ("crawl_to_review_table", crawl.crawl_to_review_table, crawl.CRAWL_TO_REVIEW_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", WALK_CASES, ids=[c[0] for c in WALK_CASES])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_walk_reference_sql(spark, request, which, name, fn, sql):
+    base = request.getfixturevalue(which)
+    assert_same(fn(spark, base), base, sql)
