@@ -224,3 +224,35 @@ FROM prod LEFT JOIN start s ON s.product_url = prod.product_url
   LEFT JOIN n ln ON ln.url = a.last_url
   LEFT JOIN n nn ON nn.url = ln.next_url
 """
+
+EXTRACTION_ERRORS_SQL = _SQL_RECORDS + r""",
+stored AS (SELECT DISTINCT url FROM crawled_pages WHERE regexp_full_match(url, 'https://shop\.example/dp/[^/?#]+')),
+prod AS (SELECT n.url AS product_url, n.reviews_url, p.title_raw, p.price_raw
+  FROM n JOIN product p ON p.product_url = n.url WHERE n.url IN (SELECT url FROM stored)),
+walked AS (SELECT product_url, MAX(page_no) AS last_k, arg_max(url, page_no) AS last_url
+  FROM visited GROUP BY product_url),
+ends AS (SELECT s.product_url, s.bound, a.last_k, a.last_url, ln.next_url, nn.url AS next_stored
+  FROM start s JOIN walked a ON a.product_url = s.product_url
+  JOIN n ln ON ln.url = a.last_url LEFT JOIN n nn ON nn.url = ln.next_url),
+errors AS (
+  SELECT url, CAST(NULL AS INTEGER) AS position, 'page_missing' AS reason
+    FROM stored WHERE url NOT IN (SELECT url FROM n)
+  UNION ALL SELECT product_url, NULL, 'no_title' FROM prod WHERE title_raw IS NULL
+  UNION ALL SELECT product_url, NULL, 'no_price' FROM prod WHERE price_raw IS NULL
+  UNION ALL SELECT product_url, NULL, 'no_reviews_link' FROM prod WHERE reviews_url IS NULL
+  UNION ALL SELECT reviews_url, NULL, 'page_missing' FROM prod
+    WHERE reviews_url IS NOT NULL AND reviews_url NOT IN (SELECT url FROM n)
+  UNION ALL SELECT p.reviews_url, NULL, 'no_count' FROM prod p JOIN n f ON f.url = p.reviews_url
+    WHERE f.review_count IS NULL
+  UNION ALL SELECT next_url, NULL, 'page_missing' FROM ends
+    WHERE (bound IS NULL OR last_k < bound) AND next_url IS NOT NULL AND next_stored IS NULL
+  UNION ALL SELECT last_url, NULL, 'link_loop' FROM ends
+    WHERE (bound IS NULL OR last_k < bound) AND next_url IS NOT NULL AND next_stored IS NOT NULL
+  UNION ALL SELECT v.url, f.position, 'no_body' FROM visited v JOIN fields f ON f.page_id = v.page_id
+    WHERE f.text IS NULL
+  UNION ALL SELECT v.url, f.position, 'no_stars' FROM visited v JOIN fields f ON f.page_id = v.page_id
+    WHERE f.stars IS NULL
+  UNION ALL SELECT v.url, f.position, 'bad_date' FROM visited v JOIN fields f ON f.page_id = v.page_id
+    WHERE f.date IS NULL)
+SELECT DISTINCT url, position, reason FROM errors
+"""

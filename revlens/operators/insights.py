@@ -146,3 +146,16 @@ SELECT target_id, canonical, l.fetched_at,
   l.fetched_at IS NULL OR (epoch_us(requested_at) - epoch_us(l.fetched_at)) / 86400000000.0 > 30 AS refetch_due
 FROM k LEFT JOIN latest l ON k.canonical = l.url
 """
+
+PRICE_HISTORY_BY_PRODUCT_SQL = r"""
+WITH f AS (SELECT url AS product_url, page_id, fetched_at,
+    CASE WHEN regexp_matches(html, '<span [^>]*class="a-offscreen"[^>]*>')
+      THEN regexp_replace(regexp_extract(html, '<span [^>]*class="a-offscreen"[^>]*>([^<]*)</span>', 1),
+                          '^[\s\x{a0}]+|[\s\x{a0}]+$', '', 'g') END AS price_raw
+  FROM crawled_pages
+  WHERE http_status = 200 AND html IS NOT NULL AND regexp_full_match(url, 'https://shop\.example/dp/[^/?#]+'))
+SELECT product_url, page_id, fetched_at, price_raw,
+  CASE WHEN regexp_full_match(replace(substring(price_raw, 2), ',', ''), '[0-9]+(\.[0-9]{0,2})?')
+       THEN TRY_CAST(replace(substring(price_raw, 2), ',', '') AS DECIMAL(12,2)) END AS price
+FROM f
+"""

@@ -47,3 +47,9 @@ def test_country_rating_mix(spark, request, which):
 def test_crawl_freshness(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(insights.crawl_freshness(spark, base), base, insights.CRAWL_FRESHNESS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_price_history_reference_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(insights.price_history_by_product(spark, base), base, insights.PRICE_HISTORY_BY_PRODUCT_SQL)

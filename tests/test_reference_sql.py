@@ -110,6 +110,7 @@ WALK_CASES = [
     ("product_details", pg.product_details, extract.PRODUCT_DETAILS_SQL),
     ("listing_details", pg.listing_details, extract.LISTING_DETAILS_SQL),
     ("crawl_to_review_table", crawl.crawl_to_review_table, crawl.CRAWL_TO_REVIEW_TABLE_SQL),
+    ("extraction_errors", extract.extraction_errors, extract.EXTRACTION_ERRORS_SQL),
 ]
 
 
