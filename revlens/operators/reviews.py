@@ -650,4 +650,13 @@ def _sql_one_selection(label: str) -> str:
 
 
 FACET_FILTER_SQL = _sql_one_selection(DEFAULT_SELECTION_LABEL) + "SELECT * FROM passed"
+
+# CTEs choosing one saved selection (by label) and the rows of ``typed`` that pass it,
+# and the dashboard rows over ``passed``; for use after a CTE named ``typed``.
+SELECTION_PASSED_CTES_SQL = (
+    "chosen AS (SELECT * FROM facet_selections WHERE label = '{label}' ORDER BY selection_id LIMIT 1), "
+    "passed AS (SELECT t.* FROM typed t, chosen s WHERE " + _SQL_SELECTION_PASS.replace("{", "{{").replace("}", "}}")
+    + ") "
+)
+DASHBOARD_ROWS_SQL = _sql_summary("passed t", "")
 SALES_SUMMARY_SQL = _sql_one_selection(DEFAULT_SELECTION_LABEL) + _sql_summary("passed t", "")

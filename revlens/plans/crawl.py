@@ -39,12 +39,15 @@ def crawl_to_review_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------
 
-CRAWL_TO_REVIEW_TABLE_SQL = _SQL_RECORDS + r""",
+# The crawl's review rows: extraction records of the requested products.
+CRAWLED_RECORDS_SQL = _SQL_RECORDS + r""",
 tt AS (SELECT regexp_replace(product_url, '^\s+|\s+$', '', 'g') AS u FROM crawl_targets),
 tp AS (SELECT regexp_full_match(u, '(?i:https?://shop\.example)([/?#].*)?') AS ok,
         regexp_extract(regexp_extract(u, '^(?i:https?://shop\.example)(/[^?#]*)?', 1),
                        '^(?:/[^/]*)*?/(?:dp|gp/product)/([^/]*)', 1) AS code FROM tt),
-wanted AS (SELECT DISTINCT 'https://shop.example/dp/' || code AS product_url FROM tp WHERE ok AND code <> '')
-SELECT product_url, page_no, position, colour, country, date, price, size, stars, text, title
-FROM records WHERE product_url IN (SELECT product_url FROM wanted)
+wanted AS (SELECT DISTINCT 'https://shop.example/dp/' || code AS product_url FROM tp WHERE ok AND code <> ''),
+crawled AS (SELECT product_url, page_no, position, colour, country, date, price, size, stars, text, title
+  FROM records WHERE product_url IN (SELECT product_url FROM wanted))
 """
+
+CRAWL_TO_REVIEW_TABLE_SQL = CRAWLED_RECORDS_SQL + "SELECT * FROM crawled"

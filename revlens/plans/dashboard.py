@@ -8,13 +8,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.reviews import (
+    DASHBOARD_ROWS_SQL,
     DEFAULT_SELECTION_LABEL,
+    SELECTION_PASSED_CTES_SQL,
     dashboard_summary,
     facet_predicate,
     load_selection,
     type_reviews,
 )
-from revlens.plans.crawl import run_crawl
+from revlens.plans.crawl import CRAWLED_RECORDS_SQL, run_crawl
 from revlens.plans.store import store_view_as_csv
 from revlens.sources.csv_files import csv_skip_bad_lines
 
@@ -37,3 +39,18 @@ def crawl_export_dashboard(spark: SparkSession, base_dir: str, label: str = DEFA
     reviews = spark.read.parquet(os.path.join(run_dir, "reviews"))
     stored = store_view_as_csv(spark, reviews, "crawled_reviews", os.path.join(run_dir, "csv"))
     return dashboard_summary(type_reviews(stored).where(facet_predicate(selection)))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------
+
+CRAWL_EXPORT_DASHBOARD_SQL = CRAWLED_RECORDS_SQL + r""",
+typed AS (SELECT NULLIF(colour, '') AS colour, country,
+    CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS date,
+    CASE WHEN regexp_full_match(replace(price, ',', ''), '[0-9]+(\.[0-9]{0,2})?')
+         THEN TRY_CAST(replace(price, ',', '') AS DECIMAL(12,2)) END AS price,
+    NULLIF(size, '') AS size,
+    CASE WHEN regexp_full_match(stars, '[0-9]+(\.[0-9]?)?') THEN TRY_CAST(stars AS DECIMAL(2,1)) END AS stars,
+    text, title
+  FROM crawled),
+""" + SELECTION_PASSED_CTES_SQL.format(label=DEFAULT_SELECTION_LABEL) + DASHBOARD_ROWS_SQL

@@ -7,7 +7,7 @@ import pytest
 from revlens.operators import extract, walk
 from revlens.operators import messages as ms
 from revlens.operators import pages as pg
-from revlens.plans import crawl, store
+from revlens.plans import crawl, dashboard, store
 from revlens.streaming import jobs
 from tests.oracle import assert_same
 
@@ -111,6 +111,7 @@ WALK_CASES = [
     ("listing_details", pg.listing_details, extract.LISTING_DETAILS_SQL),
     ("crawl_to_review_table", crawl.crawl_to_review_table, crawl.CRAWL_TO_REVIEW_TABLE_SQL),
     ("extraction_errors", extract.extraction_errors, extract.EXTRACTION_ERRORS_SQL),
+    ("crawl_export_dashboard", dashboard.crawl_export_dashboard, dashboard.CRAWL_EXPORT_DASHBOARD_SQL),
 ]
 
 
