@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -117,3 +119,34 @@ def test_stored_pages(spark, request, which):
         p: (None if c is None else (c + 9) // 10, *walked.get(p, (0, 0)), stops[p])
         for p, (s, c) in products.items()
     }
+
+
+
+@st.composite
+def link_graphs(draw):
+    """Made-up link graphs: every page links to another page, a missing page or nowhere."""
+    n_pages = draw(st.integers(min_value=1, max_value=40))
+    pages = [f"{BASE}/product-reviews/G?pageNumber={i}" for i in range(n_pages)]
+    missing = f"{BASE}/product-reviews/G?pageNumber=missing"
+    targets = st.one_of(st.none(), st.just(missing), st.sampled_from(pages))
+    listing = {p: draw(targets) for p in pages}
+    starts = st.one_of(st.none(), st.just(missing), st.sampled_from(pages))
+    counts = st.one_of(st.none(), st.integers(min_value=0, max_value=500))
+    products = {}
+    for j in range(draw(st.integers(min_value=1, max_value=6))):
+        products[f"{BASE}/dp/P{j}"] = (draw(starts), None)
+    page_counts = {p: draw(counts) for p in pages}
+    products = {k: (s, page_counts.get(s)) for k, (s, _) in products.items()}
+    return products, listing, page_counts
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(graph=link_graphs())
+def test_walk_matches_step_by_step_on_any_graph(spark, graph):
+    products, listing, page_counts = graph
+    nodes = _nodes(spark, products, listing, {u: c for u, c in page_counts.items() if c is not None})
+    starts = wk.walk_starts(nodes)
+    visited = wk.walk(nodes, starts)
+    expected, stops = brute_force(products, listing)
+    assert sorted((r.product_url, r.page_no, r.url) for r in visited.collect()) == expected
+    assert {r.product_url: r.stop for r in wk.walk_summary(nodes, starts, visited).collect()} == stops
