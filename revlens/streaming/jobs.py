@@ -179,15 +179,19 @@ def consume_topic_to_console(spark: SparkSession, base_dir: str, topic: str = RE
 
 
 def stream_console_sink(spark: SparkSession, base_dir: str, transport: Transport | None = None,
-                        run: StreamRun | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every message of all topics as a readable line: metadata plus key and value as UTF-8 text."""
+                        run: StreamRun | None = None, max_files_per_trigger: int | None = None,
+                        preview_rows: int = 20) -> DataFrame:
+    """Every message of all topics as a readable line: metadata plus key and value
+    as UTF-8 text (invalid bytes replaced by U+FFFD). Each batch prints a preview
+    console-style and is kept, so the emitted lines can be read back."""
     run = run or StreamRun.create(spark, "console")
     stream = _source(spark, base_dir, transport, None, "earliest", max_files_per_trigger)
     lines = stream.select(
         "topic", "partition", "offset", "timestamp",
         mx.readable_text("key").alias("key_text"), mx.readable_text("value").alias("value_text"),
     )
-    return subscribe_to_folder(spark, lines, run)
+    run_until_caught_up(lines.writeStream.foreachBatch(BatchFolderSink(run.output, preview_rows)), run.checkpoint)
+    return read_batch_folders(spark, run.output, lines.schema)
 
 
 def stream_fragments_to_reviews(spark: SparkSession, base_dir: str, transport: Transport | None = None,
