@@ -10,9 +10,10 @@ Following links one join per hop would need as many rounds as the longest
 listing, and a hot product can have thousands of pages. Instead the walk uses
 pointer doubling (list ranking): a jump table ``J_j(u)`` gives the page
 ``2^j`` links after ``u``, built with one self-join per level. Walks grow by
-exponential search: round r appends the next ``2^(r-1)`` pages of every
-active walk at once by expanding jump-table segments top-down (one join per
-level), then cuts each walk at its first repeated URL or at N. The number of
+exponential search: each round appends the next chunk of every active walk
+at once (16 pages, then 32, 64, ...) by expanding jump-table segments
+top-down (one join per level), then cuts each walk at its first repeated URL
+or at N. The number of
 rounds is logarithmic in the longest walk, each round is a set of
 distributed joins keyed by URL, and no product's pages are ever gathered in
 one task. Every round's tables are checkpointed to the shared folder so
@@ -117,13 +118,19 @@ def _expand(segments: DataFrame, jumps: list[DataFrame], level: int, small: bool
     return segments
 
 
-def _cut_at_repeats(visited: DataFrame) -> DataFrame:
-    """Drop every page from the first URL a walk has already visited."""
+def _cut_at_repeats(visited: DataFrame, few_products: bool = True) -> DataFrame:
+    """Drop every page from the first URL a walk has already visited.
+
+    The cut table has at most one row per product; it is broadcast when the
+    product count allows, so a product with a long walk is not gathered in
+    one partition by the join.
+    """
     w = Window.partitionBy("product_url", "url")
     marked = visited.withColumn("first_k", F.min("k").over(w))
     repeats = marked.where(F.col("k") > F.col("first_k")).groupBy("product_url").agg(
         F.min("k").alias("cut")
     )
+    repeats = F.broadcast(repeats) if few_products else repeats
     return visited.join(repeats, "product_url", "left").where(
         F.col("cut").isNull() | (F.col("k") < F.col("cut"))
     ).select("product_url", "k", "url")
@@ -167,7 +174,7 @@ def walk(nodes: DataFrame, starts: DataFrame, first_level: int = FIRST_CHUNK_LEV
         chunk = _expand(frontier, jumps, level, small).join(bounds, "product_url").where(
             F.col("bound").isNull() | (F.col("k") <= F.col("bound"))
         ).select("product_url", "k", "url")
-        walks = cut_lineage(_cut_at_repeats(live.unionByName(chunk)))
+        walks = cut_lineage(_cut_at_repeats(live.unionByName(chunk), bounds_small))
         length += 2 ** level
         last = walks.groupBy("product_url").agg(F.max(F.struct("k", "url")).alias("m")).select(
             "product_url", F.col("m.k").alias("k"), F.col("m.url").alias("url")
