@@ -28,29 +28,41 @@ def _is_local_master(spark: SparkSession) -> bool:
     return master.startswith("local")
 
 
+_LOCAL_DIRS: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    It is ``spark.checkpoint.dir`` when the session names one. A local session
-    without that setting gets a fresh temporary folder, registered as the
-    checkpoint folder; on a cluster the setting is required, because a
-    machine-local folder would not survive the loss of that machine.
+    It is ``spark.checkpoint.dir`` when the session names one (or the folder an
+    application registered with ``setCheckpointDir``). A local session without
+    either gets a fresh temporary folder, registered as the checkpoint folder
+    and kept for the life of the SparkContext; on a cluster the setting is
+    required, because a machine-local folder would not survive the loss of
+    that machine.
     """
+    sc = spark.sparkContext
+    registered = sc._jsc.sc().getCheckpointDir()
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            configured = jdir.get()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not registered.isDefined():
+            sc.setCheckpointDir(configured)
         return configured
+    key = id(sc._jsc)
+    if key in _LOCAL_DIRS:
+        return _LOCAL_DIRS[key]
+    if registered.isDefined():
+        path = registered.get()
+        return path[len("file:"):] if path.startswith("file:") else path
     if not _is_local_master(spark):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors"
         )
+    # The setting itself cannot change at run time; the folder is registered
+    # as the checkpoint folder and remembered for later calls.
     local = tempfile.mkdtemp(prefix="revlens-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
+    _LOCAL_DIRS[key] = local
     return local
 
 
