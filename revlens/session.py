@@ -28,7 +28,7 @@ def _is_local_master(spark: SparkSession) -> bool:
     return master.startswith("local")
 
 
-_LOCAL_DIRS: dict[int, str] = {}
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not registered.isDefined():
             sc.setCheckpointDir(configured)
         return configured
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _LOCAL_DIRS:
         return _LOCAL_DIRS[key]
     if registered.isDefined():
@@ -82,7 +82,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+def store_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Like ``cut_lineage``, but later reads load only the columns they need.
+    """
+    path = os.path.join(new_run_dir(df.sparkSession, label), "table.parquet")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -96,7 +106,7 @@ def ship_package(spark: SparkSession) -> None:
     is shipped from the driver.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED or not _is_local_master(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
