@@ -90,7 +90,7 @@ def split_words(texts: list[bytes], separators: np.ndarray = _WHITE) -> Words:
 def prefix_hashes(words: Words, size: int) -> np.ndarray:
     """Hash of each word's first ``size`` bytes (at most 8); the whole word where it is shorter."""
     take = np.minimum(words.ends - words.starts, size)
-    return mix((eight_bytes(words.data)[words.starts] & _LOW_BYTES[take]) + np.uint64(size) * _M1)
+    return mix((eight_bytes(words.data)[words.starts] & _LOW_BYTES[take]) ^ np.uint64(size << 59))
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
