@@ -7,7 +7,7 @@ that leaked into many documents keeps its seeds.) Document passages around seeds
 joined to the items that hold the same seeds, and a Smith-Waterman alignment over
 words scores each such pair, tolerating changed, added and dropped words.
 
-Words are runs of letters and digits, ASCII letters in lower case. The corpus is read
+Words are runs of letters and digits in lower case. The corpus is read
 twice and never shuffled; only passages with seeds leave a task.
 
 Defined cases: missing and empty texts or items match nothing; items of fewer than
@@ -41,7 +41,8 @@ _SEPARATORS[[b for b in range(128) if not chr(b).isalnum()]] = True
 
 
 def words_of(texts: list[bytes]):
-    return split_words([t.lower() for t in texts], _SEPARATORS)
+    """Words of each text, in any alphabet's lower case."""
+    return split_words([t.decode("utf-8", "replace").lower().encode() for t in texts], _SEPARATORS)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
