@@ -42,7 +42,7 @@ from revlens.session import read_table, ship_package, store_table
 
 WINDOW, RUN, TILE = 13, 5, 7
 #: Passage words of one automaton, and segment words of one task.
-AUTOMATON_WORDS, TASK_WORDS = 200_000, 2_000_000
+AUTOMATON_WORDS, TASK_WORDS = 50_000, 250_000
 
 
 def anchors(hashes: np.ndarray) -> np.ndarray:
@@ -115,7 +115,7 @@ class PassageFinder:
     """An Aho-Corasick automaton over passages, each from the first document that holds it."""
 
     def __init__(self) -> None:
-        self.passages: list[tuple[int, np.ndarray]] = []
+        self.passages: list[tuple[int, np.ndarray, str]] = []
         self.tiles: dict[str, list[tuple[int, int]]] = defaultdict(list)
         self.automaton = None
 
@@ -123,7 +123,7 @@ class PassageFinder:
         letters = _letters(words)
         for at in range(0, len(words) - TILE + 1, TILE):
             self.tiles[letters[at:at + TILE]].append((len(self.passages), at))
-        self.passages.append((doc, words))
+        self.passages.append((doc, words, letters))
 
     def find(self, doc: int, words: np.ndarray) -> list[tuple[int, int]]:
         """Word ranges of ``words`` that a passage of an earlier document covers."""
@@ -132,22 +132,31 @@ class PassageFinder:
         if self.automaton is None:
             self.automaton = ahocorasick.Automaton()
             for tile, places in self.tiles.items():
-                places.sort(key=lambda p: -len(self.passages[p[0]][1]))  # long passages cover most at once
+                places.sort(key=lambda place: self.passages[place[0]][0])
                 self.automaton.add_word(tile, places)
             self.automaton.make_automaton()
         if not self.passages:
             return []
         found, reached = [], {}
         covered = (0, 0)  # the latest range in which every word is covered
-        for end, places in self.automaton.iter(_letters(words)):
+        text = _letters(words)
+        for end, places in self.automaton.iter(text):
             at = end - TILE + 1
             around = max(0, at - WINDOW + TILE), min(len(words), at + WINDOW)  # all windows with this tile
             for passage, offset in places:
-                if covered[0] <= around[0] and around[1] <= covered[1]:
+                first, other, letters = self.passages[passage]
+                if first >= doc or covered[0] <= around[0] and around[1] <= covered[1]:
                     break
-                first, other = self.passages[passage]
                 shift = at - offset
-                if first >= doc or reached.get((passage, shift), -1) > at:
+                if reached.get((passage, shift), -1) > at:
+                    continue
+                # Most places fit the tile alone: a window needs six more equal words next to it.
+                left, right, more = at - 1, at + TILE, WINDOW - TILE
+                while more and left >= max(0, shift) and text[left] == letters[left - shift]:
+                    left, more = left - 1, more - 1
+                while more and right < min(len(text), shift + len(letters)) and text[right] == letters[right - shift]:
+                    right, more = right + 1, more - 1
+                if more:
                     continue
                 low, high = max(0, shift), min(len(words), shift + len(other))
                 differ = np.flatnonzero(words[low:high] != other[low - shift:high - shift]) + low
@@ -221,12 +230,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", ident: str = "doc_id") -
     shards = max(1, int((passages.agg(F.sum(size)).first()[0] or 0) // AUTOMATON_WORDS) + 1)
     shard = F.pmod(F.xxhash64("low"), F.lit(shards)).cast("int").alias("shard")
     rows = ["doc_id", "begin", "words", shard]
-    parts = segments.groupBy(shard).agg(F.ceil(F.sum(size) / TASK_WORDS).cast("int").alias("parts"))
+    parts = store_table(segments.groupBy(shard).agg(F.ceil(F.sum(size) / TASK_WORDS).cast("int").alias("parts")), "parts")
+    tasks = max(1, parts.agg(F.sum("parts")).first()[0] or 0)
     copies = passages.select(*rows, F.lit(0).alias("is_text")).join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = segments.select(*rows, F.lit(1).alias("is_text")).join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "begin"), "parts").cast("int"))
-    ranges = (copies.unionByName(dealt).repartition("shard", "part").sortWithinPartitions("shard", "part", "is_text")
+    ranges = (copies.unionByName(dealt).repartition(tasks, "shard", "part").sortWithinPartitions("shard", "part", "is_text")
               .select("shard", "part", "is_text", "doc_id", "begin", "words").mapInPandas(_locate, "doc_id long, begin long, stop long"))
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("stop").alias("stops"))
+    ranges = store_table(ranges.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("stop").alias("stops")), "ranges")
     cut = (marked.select("doc_id", "text").join(ranges, "doc_id").mapInPandas(_remove, "doc_id long, n_removed long, kept binary")
            .withColumnRenamed("n_removed", "n_cut"))
 
