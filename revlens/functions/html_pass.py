@@ -214,7 +214,7 @@ def page_fields(html: str | None) -> dict:
 
 def _parser(keep: list[str]):
     def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in (batch.iloc[i:i + PAGES_PER_BATCH] for batch in batches for i in range(0, len(batch), PAGES_PER_BATCH)):
             fields = [page_fields(h) for h in pdf["html"]]
             out = pd.DataFrame(fields, columns=["title_text", "price_text", "reviews_href", "next_href",
                                                 "count_text", "blocks"])
@@ -232,7 +232,6 @@ def parse_pages(pages: DataFrame, *extra: str) -> DataFrame:
     """
     spark = pages.sparkSession
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_BATCH))
     keep = ["page_id", "url", *extra]
     pages = pages.select(*keep, "html")
     # Parsing is CPU-bound Python: spread it over every core even when the

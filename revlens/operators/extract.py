@@ -117,7 +117,7 @@ class ExtractionRun:
             F.when(F.col("stop") == "missing", "page_missing")
             .when(F.col("stop") == "loop", "link_loop").alias("reason"),
         ).where(F.col("reason").isNotNull())
-        blocks = self.blocks().join(self.per_product(scope), "product_url", "left_semi")
+        blocks = self.blocks().join(self.per_product(starts.select("product_url")), "product_url", "left_semi")
         block_errors = blocks.select(
             "url",
             "position",

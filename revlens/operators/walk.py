@@ -22,7 +22,7 @@ lineage stays short and a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import fields as fx
@@ -33,7 +33,7 @@ from revlens.operators.pages import (
     PRODUCT_URL_PATTERN,
     current_pages,
 )
-from revlens.session import cut_lineage
+from revlens.session import cut_lineage, store_table
 
 # The first round of every walk covers 2^FIRST_CHUNK_LEVEL pages (16); most
 # listings end within it.
@@ -47,8 +47,8 @@ def page_nodes(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame:
     """Parse the current copy of every URL once: the walk's node table.
 
     Columns: url, page_id, title_text, price_text, reviews_url, next_url,
-    review_count, blocks. Checkpointed, because products, links and reviews
-    all read from it.
+    review_count, blocks. Stored as Parquet, because products, links and reviews
+    all read from it, each a few columns.
     """
     nodes = parse_pages(current).select(
         "url",
@@ -60,7 +60,7 @@ def page_nodes(current: DataFrame, base_url: str = fx.SITE_BASE) -> DataFrame:
         fx.count_from_rating_line("count_text").alias("review_count"),
         "blocks",
     )
-    return cut_lineage(nodes)
+    return store_table(nodes, "page-nodes")
 
 
 def walk_starts(nodes: DataFrame, page_size: int = fx.REVIEWS_PER_PAGE) -> DataFrame:
@@ -80,10 +80,16 @@ def walk_starts(nodes: DataFrame, page_size: int = fx.REVIEWS_PER_PAGE) -> DataF
     )
 
 
+def _spread(link: str, url: str) -> Column:
+    """``link`` as a join key; missing links get keys of their own that match nothing, so
+    that they do not meet in one partition."""
+    return F.coalesce(F.col(link), F.concat(F.lit(" no link: "), F.col(url)))
+
+
 def link_table(nodes: DataFrame) -> DataFrame:
     """(url, next_url, ptr): ptr is next_url when that URL has a current copy."""
-    known = nodes.select(F.col("url").alias("next_url"), F.lit(True).alias("known"))
-    return nodes.select("url", "next_url").join(known, "next_url", "left").select(
+    known = nodes.select(F.col("url").alias("known_url"), F.lit(True).alias("known"))
+    return nodes.select("url", "next_url").join(known, _spread("next_url", "url") == F.col("known_url"), "left").select(
         "url", "next_url", F.when(F.col("known"), F.col("next_url")).alias("ptr")
     )
 
@@ -92,7 +98,7 @@ def _double(jump: DataFrame, small: bool) -> DataFrame:
     """J_{j+1}(u) = J_j(J_j(u)); NULL when the path ends first."""
     a = jump.alias("a")
     b = (F.broadcast(jump) if small else jump).alias("b")
-    return a.join(b, F.col("a.ptr") == F.col("b.url"), "left").select(
+    return a.join(b, _spread("a.ptr", "a.url") == F.col("b.url"), "left").select(
         F.col("a.url").alias("url"), F.col("b.ptr").alias("ptr")
     )
 

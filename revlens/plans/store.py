@@ -42,8 +42,7 @@ def single_file_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     (product_url, page_no, position, crawl_id) and read it back in file order."""
     out_dir = out_dir or new_run_dir(spark, "single-export")
     rows = review_records(spark, base_dir)
-    ordered = rows.orderBy(*EXPORT_ORDER).select(*REVIEW_FIELDS)
-    write_single_csv(ordered, out_dir)
+    write_single_csv(rows, out_dir, EXPORT_ORDER, REVIEW_FIELDS)
     return read_in_file_order(spark, out_dir, REVIEW_FIELDS)
 
 

@@ -20,9 +20,11 @@ output folders must be on shared storage (the default is under
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,32 +94,43 @@ class BatchFolderSink:
     replaces its own earlier output: the sink is idempotent.
     """
 
-    def __init__(self, path: str, preview_rows: int = 0):
+    def __init__(self, path: str, emit: bool = False):
         self.path = path
-        self.preview_rows = preview_rows
+        self.emit = emit
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(os.path.join(self.path, f"batch_id={batch_id}"))
-        if self.preview_rows:
-            for row in batch.limit(self.preview_rows).collect():
-                print(" | ".join(f"{k}={v!r}" for k, v in row.asDict().items()))
+        folder = os.path.join(self.path, f"batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
+        if self.emit:  # from the stored batch, so that the stream's state is not computed twice
+            batch.sparkSession.read.schema(batch.schema).parquet(folder).foreachPartition(print_rows)
+
+
+def print_rows(rows: Iterable[Row]) -> None:
+    """Print every row on the executor that holds it."""
+    for row in rows:
+        print(" | ".join(f"{k}={v!r}" for k, v in row.asDict().items()))
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``path`` holds, in any file system that Spark reads; nothing when no batch was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_batch_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Everything a ``BatchFolderSink`` wrote, without the batch id column."""
     full = StructType(list(schema.fields)).add("batch_id", "long")
-    if not os.path.isdir(path) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(path).drop("batch_id")
+    return read_folder(spark, path, full).drop("batch_id")
 
 
 def latest_updates(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
     """The latest update of every key written by an update-mode ``BatchFolderSink``."""
     full = StructType(list(schema.fields)).add("batch_id", "long")
-    if not os.path.isdir(path) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    updates = spark.read.schema(full).parquet(path)
+    updates = read_folder(spark, path, full)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not keys:
         best = updates.agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
@@ -169,28 +182,28 @@ def topic_subscribe(spark: SparkSession, base_dir: str, topic: str = FRAGMENTS_T
 
 def consume_topic_to_console(spark: SparkSession, base_dir: str, topic: str = RECORDS_TOPIC,
                              transport: Transport | None = None, run: StreamRun | None = None,
-                             preview_rows: int = 20, max_files_per_trigger: int | None = None) -> DataFrame:
+                             emit: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consumer job: every message of ``topic`` from the earliest offset, printed
-    console-style (a preview of each batch) and kept, resuming from the checkpoint."""
+    console-style by the executors (unless ``emit`` is off) and kept, resuming from the checkpoint."""
     run = run or StreamRun.create(spark, "consume")
     stream = _source(spark, base_dir, transport, [topic], "earliest", max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(BatchFolderSink(run.output, preview_rows)), run.checkpoint)
+    run_until_caught_up(stream.writeStream.foreachBatch(BatchFolderSink(run.output, emit)), run.checkpoint)
     return read_batch_folders(spark, run.output, stream.schema)
 
 
 def stream_console_sink(spark: SparkSession, base_dir: str, transport: Transport | None = None,
                         run: StreamRun | None = None, max_files_per_trigger: int | None = None,
-                        preview_rows: int = 20) -> DataFrame:
+                        emit: bool = True) -> DataFrame:
     """Every message of all topics as a readable line: metadata plus key and value
-    as UTF-8 text (invalid bytes replaced by U+FFFD). Each batch prints a preview
-    console-style and is kept, so the emitted lines can be read back."""
+    as UTF-8 text (invalid bytes replaced by U+FFFD). The executors print every line (unless
+    ``emit`` is off), and each batch is kept, so the emitted lines can be read back."""
     run = run or StreamRun.create(spark, "console")
     stream = _source(spark, base_dir, transport, None, "earliest", max_files_per_trigger)
     lines = stream.select(
         "topic", "partition", "offset", "timestamp",
         mx.readable_text("key").alias("key_text"), mx.readable_text("value").alias("value_text"),
     )
-    run_until_caught_up(lines.writeStream.foreachBatch(BatchFolderSink(run.output, preview_rows)), run.checkpoint)
+    run_until_caught_up(lines.writeStream.foreachBatch(BatchFolderSink(run.output, emit)), run.checkpoint)
     return read_batch_folders(spark, run.output, lines.schema)
 
 

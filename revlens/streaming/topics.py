@@ -14,6 +14,7 @@ offset, timestamp, timestampType):
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -102,14 +103,54 @@ def read_batch(spark: SparkSession, t: Transport, topics: list[str] | None = Non
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 
-def publish(df: DataFrame, t: Transport, topic: str) -> None:
+def publish(df: DataFrame, t: Transport, topic: str, checkpoint: str | None = None) -> None:
     """Publish rows with ``key`` and ``value`` (binary; key may be NULL) to ``topic``.
 
+    A stream is published until it has caught up, and goes on from ``checkpoint`` when
+    published again. A batch that is repeated after a failure gets its earlier offsets,
+    so subscribers still see each of its messages once.
+
     The write returns only after every message is written (the Kafka sink
     flushes its producers when each task ends; the files transport commits
     its files). Keys and payload bytes are unchanged.
     """
     msgs = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+    if df.isStreaming:
+        if not checkpoint:
+            raise ValueError("publishing a stream needs a checkpoint folder")
+
+        def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            marker = f"{checkpoint.rstrip('/')}-offsets/{batch_id}"
+            _publish_rows(batch, t, topic, None if t.kind == "kafka" else _kept_number(batch.sparkSession, marker, lambda: next_offset(batch.sparkSession, t, topic)))
+
+        query = msgs.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return
+    _publish_rows(msgs, t, topic, None if t.kind == "kafka" else next_offset(df.sparkSession, t, topic))
+
+
+def next_offset(spark: SparkSession, t: Transport, topic: str) -> int:
+    """The first offset after all messages of ``topic`` in a folder of messages."""
+    try:
+        last = read_batch(spark, t, [topic]).agg(F.max("offset")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
+def _kept_number(spark: SparkSession, folder: str, make: Callable[[], int]) -> int:
+    """The number stored in ``folder``; made and stored the first time."""
+    try:
+        return spark.read.parquet(folder).first()["number"]
+    except AnalysisException:
+        number = make()
+        spark.createDataFrame([(number,)], "number long").coalesce(1).write.parquet(folder)
+        return number
+
+
+def _publish_rows(msgs: DataFrame, t: Transport, topic: str, first_offset: int | None) -> None:
     if t.kind == "kafka":
         writer = msgs.write.format("kafka").option("kafka.bootstrap.servers", t.location).option("topic", topic)
         for k, v in t.options.items():
@@ -120,7 +161,7 @@ def publish(df: DataFrame, t: Transport, topic: str) -> None:
         .otherwise(F.pmod(F.spark_partition_id(), F.lit(FILE_TOPIC_PARTITIONS))).cast("int")
     rows = msgs.select(
         "key", "value", F.lit(topic).alias("topic"), part.alias("partition"),
-        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"), F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     rows.write.mode("append").parquet(t.location)

@@ -247,3 +247,34 @@ def test_latest_subscription_sees_only_new_messages(spark, sf_small):
     assert got.count() == later.dropDuplicates(["partition", "offset"]).count()
     assert jobs.topic_subscribe(spark, sf_small, transport=t).count() == \
         msgs.where("topic = 'review-fragments'").dropDuplicates(["partition", "offset"]).count()
+
+
+def test_every_message_is_printed(spark, sf_small, capsys):
+    lines = jobs.stream_console_sink(spark, sf_small)
+    n = lines.count()
+    assert n > 20 and lines.columns == ["topic", "partition", "offset", "timestamp", "key_text", "value_text"]
+    assert n == spark.read.parquet(f"{sf_small}/messages.parquet").dropDuplicates(["topic", "partition", "offset"]).count()
+    jobs.print_rows(lines.limit(50).collect())
+    assert capsys.readouterr().out.count("topic=") == 50
+
+
+def test_stream_output_behind_a_file_uri(spark, sf_small):
+    root = tempfile.mkdtemp()
+    run = lambda name, scheme: jobs.StreamRun(f"{scheme}{root}/{name}/checkpoint", f"{scheme}{root}/{name}/output")
+    plain, uri = (jobs.stream_kpis(spark, sf_small, run=run(n, s)).collect() for n, s in (("a", ""), ("b", "file:")))
+    assert plain == uri and plain[0][0] > 0
+
+
+def test_two_publications_and_a_published_stream_keep_every_message(spark):
+    # Made-up payloads.
+    topic = Transport("files", os.path.join(tempfile.mkdtemp(), "topic"))
+    make = lambda name: spark.range(20).selectExpr("cast(null as binary) as key", f"cast(concat('{name}', id) as binary) as value")
+    publish(make("a"), topic, "t")
+    publish(make("b"), topic, "t")
+    source = os.path.join(tempfile.mkdtemp(), "source")
+    checkpoint = os.path.join(tempfile.mkdtemp(), "checkpoint")
+    for name in ("c", "d"):  # the second pass continues after the first
+        make(name).write.mode("append").parquet(source)
+        publish(spark.readStream.schema("key binary, value binary").parquet(source), topic, "t", checkpoint)
+    held = jobs.topic_subscribe(spark, "", "t", transport=topic)
+    assert sorted(bytes(r.value).decode() for r in held.collect()) == sorted(f"{n}{i}" for n in "abcd" for i in range(20))

@@ -29,7 +29,7 @@ def test_reference_sql(spark, request, which, name, fn, sql):
 
 STREAM_CASES = [
     ("topic_subscribe", jobs.topic_subscribe, jobs.TOPIC_SUBSCRIBE_SQL),
-    ("consume_topic_to_console", lambda s, b: jobs.consume_topic_to_console(s, b, preview_rows=0),
+    ("consume_topic_to_console", lambda s, b: jobs.consume_topic_to_console(s, b, emit=False),
      jobs.CONSUME_TOPIC_TO_CONSOLE_SQL),
     ("topic_publish", jobs.topic_publish, jobs.TOPIC_PUBLISH_SQL),
     ("publish_reviews_to_topic", jobs.publish_reviews_to_topic, jobs.PUBLISH_REVIEWS_TO_TOPIC_SQL),

@@ -8,7 +8,7 @@ from collections import Counter
 
 from revlens.operators.reviews import review_records
 from revlens.plans import store
-from revlens.sources.csv_files import REVIEW_FIELDS, read_csv_export, write_csv
+from revlens.sources.csv_files import REVIEW_FIELDS, read_csv_export, write_csv, write_single_csv
 
 
 def _ms(rows):
@@ -55,3 +55,11 @@ def test_awkward_values_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(), "awkward")
     write_csv(df, out)
     assert _ms(read_csv_export(spark, out, REVIEW_FIELDS).collect()) == _ms(rows)
+
+
+def test_single_file_order_over_many_partitions(spark):
+    out = os.path.join(tempfile.mkdtemp(), "ordered")
+    write_single_csv(spark.range(5000).repartition(16).selectExpr("id", "cast(id as string) as text"), out, ["id"], ["text"])
+    assert len(store.csv_part_files(out)) == 1
+    with open(os.path.join(out, store.csv_part_files(out)[0]), encoding="utf-8") as lines:
+        assert lines.read().split() == ["text", *map(str, range(5000))]
