@@ -131,8 +131,9 @@ class LineModel:
 
 def fit_lines(counts: np.ndarray, lengths: np.ndarray, features: np.ndarray, good: np.ndarray) -> LineModel:
     """Fit the chain to documents whose lines all carry their document's label."""
-    steps = np.linspace(0, 1, BINS + 1)[1:-1]
-    model = LineModel(np.quantile(features, steps, axis=0).T, np.zeros(3 * features.shape[1] * (BINS + 1)), 1.0, (1.0, 0.0))
+    edges = np.quantile(features, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T.astype(np.float32)
+    again = np.diff(edges, axis=1, prepend=-np.inf) == 0  # a frequent value gets a bin to itself
+    model = LineModel(np.where(again, np.nextafter(edges, np.float32(np.inf)), edges), np.zeros(3 * features.shape[1] * (BINS + 1)), 1.0, (1.0, 0.0))
     cells = model.cells(features, counts)
     label = np.repeat(good, counts).astype(float)
     doc_weight = np.repeat(1 / counts, counts) / len(counts)  # each document counts once

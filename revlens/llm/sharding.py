@@ -2,7 +2,7 @@
 
 Documents with equal texts form a group that stays together. Groups are packed in
 order of size; each goes to the shard where the dot product of its (bytes, words,
-rows) with the shard's residual capacity is highest. The packing itself works on a
+rows) with the shard's residual capacity is highest. A few moves then even out the bytes. The packing itself works on a
 bounded list: groups below 1/``FINE`` of a shard are first summed into bundles by a
 hash of their text, so the list holds at most ``FINE`` bundles and 3 x ``FINE``
 larger groups per shard, whatever the number of documents. A group larger than half
@@ -39,6 +39,16 @@ def pack(items: np.ndarray, shards: int) -> np.ndarray:
     for i in np.argsort(-share.max(axis=1), kind="stable"):
         where[i] = best = int(np.argmax(left @ share[i]))
         left[best] -= share[i]
+    size = np.bincount(where, items[:, 0], shards)
+    for _ in range(20 * shards):  # even out the bytes: move the item that best halves the widest gap
+        high, low = int(size.argmax()), int(size.argmin())
+        gap = size[high] - size[low]
+        inside = np.flatnonzero((where == high) & (items[:, 0] < gap) & (items[:, 0] > 0))
+        if not len(inside) or gap <= 0.001 * size[high]:
+            break
+        item = inside[np.abs(items[inside, 0] - gap / 2).argmin()]
+        where[item] = low
+        size[high], size[low] = size[high] - items[item, 0], size[low] + items[item, 0]
     return where
 
 

@@ -2,9 +2,9 @@
 
 A document is the set of its words and word beginnings (letters and digits only,
 ASCII letters in lower case), hashed. A logistic model learns from labelled documents; for
-every labelled sentence that names a group of people, a copy naming another group is
-made, and any difference between the two scores is penalised. A mere mention of a
-group so carries no weight, while insults do.
+every labelled sentence that names a group of people, a copy with a neutral word in its
+place is made, and any difference between the two scores is penalised. A mere mention of
+a group so carries no weight, while insults do.
 
 The model is fitted on a bounded sample: at most ``TRAIN_DOCUMENTS`` labelled documents,
 chosen by a hash of their id, and the ``FEATURES`` features that tell their labels apart
@@ -39,25 +39,23 @@ STEADINESS = 5.0
 PREFIXES = (4, 6)
 BUCKETS = 1 << 20
 STEPS = 200
-#: Names of groups of people; each is swapped for the next one of its row.
-IDENTITY_TERMS = (
-    ("women", "men"), ("woman", "man"), ("girls", "boys"),
-    ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
-    ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
-    ("black", "white", "asian", "latino", "african", "european", "arab"),
-    ("gay", "straight", "lesbian", "bisexual", "transgender"),
-    ("immigrants", "natives", "refugees", "foreigners"),
-    ("disabled", "deaf", "blind", "elderly", "young"),
-)
-_NEXT = {a: b for row in IDENTITY_TERMS for a, b in zip(row, row[1:] + row[:1])}
-_TERM = re.compile(rb"\b(" + b"|".join(sorted((t.encode() for t in _NEXT), key=len, reverse=True)) + rb")\b", re.IGNORECASE)
+#: Neutral words, and the names of groups of people that they stand in for.
+IDENTITY_TERMS = {
+    "person": ("woman", "man", "girl", "boy", "immigrant", "refugee", "foreigner"),
+    "people": ("women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists", "atheists",
+               "immigrants", "refugees", "foreigners"),
+    "some": ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist", "black", "white", "asian", "latino", "african",
+             "european", "arab", "gay", "straight", "lesbian", "bisexual", "transgender", "disabled", "deaf", "blind", "elderly"),
+}
+_NEUTRAL = {name: neutral for neutral, names in IDENTITY_TERMS.items() for name in names}
+_TERM = re.compile(rb"\b(" + b"|".join(sorted((t.encode() for t in _NEUTRAL), key=len, reverse=True)) + rb")\b", re.IGNORECASE)
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[[b for b in range(128) if not chr(b).isalnum()]] = True
 
 
 def swap_terms(text: bytes) -> bytes:
-    """``text`` with every group name replaced by another one."""
-    return _TERM.sub(lambda m: _NEXT[m[1].decode().lower()].encode(), text)
+    """``text`` with every group name replaced by its neutral word."""
+    return _TERM.sub(lambda m: _NEUTRAL[m[1].decode().lower()].encode(), text)
 
 
 def features(texts: list[bytes], keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +127,7 @@ def train(texts: DataFrame, labels: DataFrame, steadiness: float = STEADINESS) -
     told = F.abs(F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     best = (rows.select("toxic", F.explode("own").alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
             .where((F.col("n") >= 3) & (told >= TOLD)).orderBy(told.desc(), "f").limit(FEATURES).select("f").toPandas()["f"].to_numpy())
-    names = split_words([t.encode() for t in _NEXT], _SEPARATORS)
+    names = split_words([t.encode() for t in _NEUTRAL], _SEPARATORS)
     terms = [h & np.uint64(BUCKETS - 1) for h in (names.hashes, *(prefix_hashes(names, n) for n in PREFIXES))]
     chosen = np.union1d(best, np.concatenate(terms).astype(np.int64))
     place = np.full(BUCKETS, -1)
