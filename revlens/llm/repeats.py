@@ -210,8 +210,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", ident: str = "doc_id") -
     firsts = store_table(digests.groupBy("sha").agg(F.min("doc_id").alias("first")), "first-texts")
 
     # Anchors of two documents or more, and the first document of each.
-    held = digests.select("doc_id", "sha", "anchors").join(firsts, "sha").where("doc_id = first").select("doc_id", F.explode("anchors").alias("anchor"))
-    held = store_table(held, "anchors")
+    copies_of = store_table(digests.select("doc_id", "sha").join(firsts, "sha").where("doc_id > first").select("doc_id"), "copies")
+    held = digests.select("doc_id", "anchors").join(copies_of, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
     shared = held.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
     marked = (held.join(shared, "anchor").groupBy("doc_id")
               .agg(F.collect_list("anchor").alias("shared"), F.collect_list("low").alias("low")))

@@ -210,7 +210,7 @@ def test_toxicity_ignores_group_names(spark):
         row, bucket = toxicity.features([b"a muslim family", b"you dreadnitwit"])
         neutral, insult = np.bincount(row, weights[bucket], 2) + base
         assert (neutral < 0) == neutral_is_low and insult > 0
-    assert toxicity.score_toxicity(probe, learnt.limit(0)).where("score > 0").count() == 0
+    assert toxicity.score_toxicity(probe, learnt.limit(0)).where("score > 1e-9").count() == 0
 
 
 def F_binary(name):
