@@ -1,14 +1,12 @@
 """Find benchmark items, copied or edited, in training documents.
 
-Rare word triples of the benchmark are the seeds: a triple is rare when its words,
-at their frequencies in the whole corpus, would meet by chance with a probability
-below ``RARE``. (Frequencies of single words are used, not of triples, so that an item
-that leaked into many documents keeps its seeds.) Document passages around seeds are
+Every word triple of an item is a seed, however common its words are, so that an item
+keeps its seeds when it leaked into many documents. Document passages around seeds are
 joined to the items that hold the same seeds, and a Smith-Waterman alignment over
 words scores each such pair, tolerating changed, added and dropped words.
 
 Words are runs of letters and digits in lower case. The corpus is read
-twice and never shuffled; only passages with seeds leave a task.
+once and never shuffled; only passages with seeds leave a task.
 
 Defined cases: missing and empty texts or items match nothing; items of fewer than
 ``LEAST_WORDS`` words cannot be found; repeated documents or items give one row per
@@ -28,13 +26,12 @@ from revlens.llm.words import blocks, gram_hashes, inside_text, split_words
 from revlens.session import read_table, ship_package, store_table
 
 SEED_WORDS = 3
-RARE = 1e-10
 #: Seeds closer than this many words share a passage, which reaches this far beyond them.
 REACH = 60
 #: A leak: this many aligned words, and this share of them equal.
 LEAST_WORDS, LEAST_SCORE = 12, 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
-#: Size of the filter that keeps other words and triples inside their task.
+#: Size of the filter that keeps other triples inside their task.
 FILTER = 1 << 22
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[[b for b in range(128) if not chr(b).isalnum()]] = True
@@ -91,37 +88,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
     items = store_table(benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
                         .mapInPandas(_item_words, "item_id long, words array<long>"), "items")
 
-    # How often the benchmark's words occur in the corpus.
-    vocabulary = items.select(F.explode("words").alias("word")).distinct()
-    wanted = _filter_positions(vocabulary, "word")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, total, kept = _filter(wanted), 0, []
-        for block in blocks(batches):
-            h = words_of(list(block["text"])).hashes
-            total += len(h)
-            found, n = np.unique(h[table[(h & np.uint64(FILTER - 1)).astype(np.int64)]], return_counts=True)
-            yield pd.DataFrame({"word": found.view(np.int64), "n": n})
-        yield pd.DataFrame({"word": [None], "n": [total]})
-
-    counts = store_table(texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = (counts.where("word is null").agg(F.sum("n")).first()[0]) or 1
-
-    # Seeds: triples of item words that rarely meet by chance.
-    chance = F.log10(F.coalesce(F.col("n"), F.lit(0)) + 1) - float(np.log10(total + 1))
-    placed = items.select("item_id", F.posexplode("words").alias("at", "word")).join(counts, "word", "left").select("item_id", "at", "word", chance.alias("chance"))
-    rated = placed.groupBy("item_id").agg(F.array_sort(F.collect_list(F.struct("at", "word", "chance"))).alias("w"))
-
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for item, rows in zip(batch["item_id"], batch["w"]):
-                h = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
-                c = np.concatenate([[0], np.cumsum([r["chance"] for r in rows])])
-                if len(h) >= SEED_WORDS:
-                    rare = c[SEED_WORDS:] - c[:-SEED_WORDS] <= np.log10(RARE)
-                    yield pd.DataFrame({"item_id": item, "seed": np.unique(gram_hashes(h, SEED_WORDS)[rare]).view(np.int64)})
-
-    seeded = store_table(rated.mapInPandas(seeds, "item_id long, seed long"), "seeds")
+            for item, words in zip(batch["item_id"], batch["words"]):
+                found = np.unique(gram_hashes(np.asarray(words, np.int64).view(np.uint64), SEED_WORDS))
+                yield pd.DataFrame({"item_id": item, "seed": found.view(np.int64)})
+
+    seeded = store_table(items.mapInPandas(seeds, "item_id long, seed long"), "seeds")
     marked = _filter_positions(seeded, "seed")
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,6 +121,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
         for batch in batches:
             out = []
             for doc, begin, passage, item_id, item in zip(batch["doc_id"], batch["begin"], batch["passage"], batch["item_id"], batch["words"]):
+                if np.isin(item, passage).sum() < least_score * least_words:  # no alignment scores more than this
+                    continue
                 best, end = align(item, passage)
                 if best < least_score * least_words:
                     continue

@@ -150,6 +150,15 @@ def test_decontamination(spark, texts, empty):
     assert decontaminate.find_leaks(empty, benchmark).count() == 0
 
 
+def test_widely_leaked_items_are_found(spark):
+    rng = random.Random(12)
+    items = [(i, " ".join(sentence(rng, 20))) for i in range(4)]
+    rows = [(i, " ".join(sentence(rng, 10) + [items[i % 4][1]] * (i % 5 > 0))) for i in range(60)]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 4) for i in range(60) if i % 5}
+
+
 def test_web_archives(spark, tmp_path):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ x", page), (2, None, page), (3, "http://b.example", None), (4, "http://c.example", "short"), (5, "", "short")]
