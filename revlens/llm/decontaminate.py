@@ -10,7 +10,7 @@ once and never shuffled; only passages with seeds leave a task.
 
 Defined cases: missing and empty texts or items match nothing; items of fewer than
 ``LEAST_WORDS`` words cannot be found; repeated documents or items give one row per
-pair of ids; empty tables give an empty result; other columns are ignored.
+pair of ids; different items with the same id are each looked for, and the best match counts; empty tables give an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -86,15 +86,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(ident).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     items = store_table(benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
-                        .mapInPandas(_item_words, "item_id long, words array<long>"), "items")
+                        .mapInPandas(_item_words, "item_id long, words array<long>")
+                        .distinct().withColumn("item", F.monotonically_increasing_id()), "items")  # ids may repeat: each text has its own number
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for item, words in zip(batch["item_id"], batch["words"]):
+            for item, words in zip(batch["item"], batch["words"]):
                 found = np.unique(gram_hashes(np.asarray(words, np.int64).view(np.uint64), SEED_WORDS))
-                yield pd.DataFrame({"item_id": item, "seed": found.view(np.int64)})
+                yield pd.DataFrame({"item": item, "seed": found.view(np.int64)})
 
-    seeded = store_table(items.mapInPandas(seeds, "item_id long, seed long"), "seeds")
+    seeded = store_table(items.mapInPandas(seeds, "item long, seed long"), "seeds")
     marked = _filter_positions(seeded, "seed")
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
 
     found = store_table(texts.mapInPandas(passages, "doc_id long, begin long, passage array<long>, seeds array<long>")
                         .withColumn("passage_id", F.monotonically_increasing_id()), "passages")
-    pairs = found.select("passage_id", F.explode("seeds").alias("seed")).join(seeded, "seed").select("passage_id", "item_id").distinct()
+    pairs = found.select("passage_id", F.explode("seeds").alias("seed")).join(seeded, "seed").select("passage_id", "item").distinct()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -132,7 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
             if out:
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "n_words", "first_word", "last_word"])
 
-    scored = (pairs.join(items, "item_id").join(found.select("passage_id", "doc_id", "begin", "passage"), "passage_id")
+    scored = (pairs.join(items, "item").join(found.select("passage_id", "doc_id", "begin", "passage"), "passage_id")
               .select("doc_id", "begin", "passage", "item_id", "words")
               .mapInPandas(score, "doc_id long, item_id long, score double, n_words long, first_word long, last_word long"))
     best = F.max_by(F.struct("score", "n_words", "first_word", "last_word"), F.struct("score", "n_words", "first_word"))

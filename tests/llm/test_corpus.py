@@ -159,6 +159,15 @@ def test_widely_leaked_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 4) for i in range(60) if i % 5}
 
 
+def test_items_with_the_same_id_are_found(spark):
+    rng = random.Random(13)
+    one, two, three = (" ".join(sentence(rng, 20)) for _ in range(3))
+    docs = spark.createDataFrame([(1, one), (2, two), (3, three), (4, " ".join(sentence(rng, 50)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, one), (0, one), (0, two), (1, three)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(1, 0, 1.0), (2, 0, 1.0), (3, 1, 1.0)]
+
+
 def test_web_archives(spark, tmp_path):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ x", page), (2, None, page), (3, "http://b.example", None), (4, "http://c.example", "short"), (5, "", "short")]
