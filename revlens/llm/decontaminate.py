@@ -1,6 +1,6 @@
 """Find benchmark items, copied or edited, in training documents.
 
-Every word triple of an item is a seed, however common its words are, so that an item
+Every word triple of an item (or the whole item, if shorter) is a seed, however common its words are, so that an item
 keeps its seeds when it leaked into many documents. Document passages around seeds are
 joined to the items that hold the same seeds, and a Smith-Waterman alignment over
 words scores each such pair, tolerating changed, added and dropped words.
@@ -8,8 +8,9 @@ words scores each such pair, tolerating changed, added and dropped words.
 Words are runs of letters and digits in lower case. The corpus is read
 once and never shuffled; only passages with seeds leave a task.
 
-Defined cases: missing and empty texts or items match nothing; items of fewer than
-``LEAST_WORDS`` words cannot be found; repeated documents or items give one row per
+Defined cases: missing and empty texts or items match nothing; an item of fewer
+than ``LEAST_WORDS`` words must be there from end to end, with as many equal words as a
+longer one needs at least (all of them in the shortest), so one-word items match every use of the word; repeated documents or items give one row per
 pair of ids; different items with the same id are each looked for, and the best match counts; empty tables give an empty result; other columns are ignored.
 """
 
@@ -28,7 +29,7 @@ from revlens.session import read_table, ship_package, store_table
 SEED_WORDS = 3
 #: Seeds closer than this many words share a passage, which reaches this far beyond them.
 REACH = 60
-#: A leak: this many aligned words, and this share of them equal.
+#: A leak: this many aligned words (all words of a shorter item), and this score per word.
 LEAST_WORDS, LEAST_SCORE = 12, 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
 #: Size of the filter that keeps other triples inside their task.
@@ -57,6 +58,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def seeds_of(item: np.ndarray) -> np.ndarray:
+    """Distinct seeds of an item's words: its triples, or the whole of a shorter item."""
+    return np.unique(gram_hashes(item, min(SEED_WORDS, len(item)))) if len(item) else item
+
+
 def _filter(positions: np.ndarray) -> np.ndarray:
     table = np.zeros(FILTER, bool)
     table[positions] = True
@@ -92,25 +98,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item, words in zip(batch["item"], batch["words"]):
-                found = np.unique(gram_hashes(np.asarray(words, np.int64).view(np.uint64), SEED_WORDS))
+                found = seeds_of(np.asarray(words, np.int64).view(np.uint64))
                 yield pd.DataFrame({"item": item, "seed": found.view(np.int64)})
 
     seeded = store_table(items.mapInPandas(seeds, "item long, seed long"), "seeds")
     marked = _filter_positions(seeded, "seed")
+    lengths = [r[0] for r in items.where(F.size("words") > 0).select(F.least(F.size("words"), F.lit(SEED_WORDS))).distinct().collect()]
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = _filter(marked)
         for block in blocks(batches):
             words = words_of(list(block["text"]))
-            h = gram_hashes(words.hashes, SEED_WORDS)
-            hit = np.flatnonzero(table[(h & np.uint64(FILTER - 1)).astype(np.int64)] & inside_text(words.offsets, SEED_WORDS))
+            at, seed = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for n in lengths:
+                h = gram_hashes(words.hashes, n)
+                at.append(np.flatnonzero(table[(h & np.uint64(FILTER - 1)).astype(np.int64)] & inside_text(words.offsets, n)))
+                seed.append(h[at[-1]])
+            order = np.argsort(np.concatenate(at), kind="stable")
+            hit, seed = np.concatenate(at)[order], np.concatenate(seed)[order]
             row = np.searchsorted(words.offsets, hit, side="right") - 1
             new = np.flatnonzero((np.diff(hit, prepend=-REACH - 1) > REACH) | (np.diff(row, prepend=-1) != 0))
             out = []
-            for group, r in zip(np.split(hit, new[1:]), row[new]):
+            for group, held, r in zip(np.split(hit, new[1:]), np.split(seed, new[1:]), row[new]):
                 begin = max(words.offsets[r], group[0] - REACH)
                 end = min(words.offsets[r + 1], group[-1] + SEED_WORDS + REACH)
-                out.append((block["doc_id"][r], begin - words.offsets[r], words.hashes[begin:end].view(np.int64), np.unique(h[group]).view(np.int64)))
+                out.append((block["doc_id"][r], begin - words.offsets[r], words.hashes[begin:end].view(np.int64), np.unique(held).view(np.int64)))
             if out:
                 yield pd.DataFrame(out, columns=["doc_id", "begin", "passage", "seeds"])
 
@@ -122,13 +134,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
         for batch in batches:
             out = []
             for doc, begin, passage, item_id, item in zip(batch["doc_id"], batch["begin"], batch["passage"], batch["item_id"], batch["words"]):
-                if np.isin(item, passage).sum() < least_score * least_words:  # no alignment scores more than this
+                least = min(len(item), least_score * least_words)
+                if np.isin(item, passage).sum() < least:  # no alignment scores more than this
                     continue
                 best, end = align(item, passage)
-                if best < least_score * least_words:
+                if best < least:
                     continue
                 _, size = align(item[::-1], passage[:end][::-1])  # the same alignment from its end: where it starts
-                if size >= least_words and best >= least_score * min(size, len(item)):
+                if size >= min(least_words, len(item)) and best >= least_score * min(size, len(item)):
                     out.append((doc, item_id, best / min(size, len(item)), size, begin + end - size, begin + end - 1))
             if out:
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "n_words", "first_word", "last_word"])

@@ -168,6 +168,17 @@ def test_items_with_the_same_id_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(1, 0, 1.0), (2, 0, 1.0), (3, 1, 1.0)]
 
 
+def test_short_items_are_found(spark):
+    rng = random.Random(14)
+    items = {n: sentence(rng, n) for n in range(1, 12)}
+    edited = [*items[10][:5], "changed", *items[10][6:]]
+    rows = [(n, " ".join(sentence(rng, 30) + words + sentence(rng, 30))) for n, words in items.items()]
+    rows += [(50, " ".join(edited)), (51, " ".join(items[5][:4] + ["changed"])), (52, " ".join(items[11][:5])), (53, "")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in items} | {(50, 10)}
+
+
 def test_web_archives(spark, tmp_path):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ x", page), (2, None, page), (3, "http://b.example", None), (4, "http://c.example", "short"), (5, "", "short")]
