@@ -73,6 +73,20 @@ def signatures(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def set_key(distinct: np.ndarray) -> bytes | None:
+    """Digest of a text's distinct shingles; None without any."""
+    return hashlib.blake2b(distinct.tobytes(), digest_size=16).digest() if len(distinct) else None
+
+
+def _key(n: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in blocks(batches):
+            found, offsets = shingles(list(block["text"]), n)
+            keys = [set_key(np.unique(found[i:j])) for i, j in zip(offsets[:-1], offsets[1:])]
+            yield pd.DataFrame({"first": block["doc_id"], "set_key": keys, "text": block["text"]})
+    return run
+
+
 def _sign(n: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches):
@@ -82,7 +96,7 @@ def _sign(n: int):
             for i, j in zip(offsets[:-1], offsets[1:]):
                 distinct = np.unique(found[i:j])
                 sizes.append(len(distinct))
-                keys.append(hashlib.blake2b(distinct.tobytes(), digest_size=16).digest() if i < j else None)
+                keys.append(set_key(distinct))
                 sigs.append(next(signed).tobytes() if i < j else None)
             yield pd.DataFrame({"doc_id": block["doc_id"], "n_shingles": sizes, "set_key": keys, "signature": sigs})
     return run
@@ -177,7 +191,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, threshold: Fraction
     groups = components(bands.join(least, "band").select("first", "low").where("first <> low"))
     roots = groups.select(F.col("component").alias("id"), "component").distinct()
     members = (groups.union(roots).withColumnRenamed("id", "first")
-               .join(classes, "first").select("first", "component", "signature", "size"))
+               .join(classes, "first").select("first", "set_key", "component", "signature", "size"))
     members = store_table(members, "candidates")
 
     # One task per pair of blocks; nearly all groups are one block.
@@ -186,12 +200,21 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, threshold: Fraction
     mine = F.pmod(F.xxhash64("first"), F.col("n_blocks")).cast("int")
     tasks = (members.join(cuts, "component").withColumn("mine", mine)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("first", "component", "signature", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"),
+             .select("first", "set_key", "component", "signature", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"),
                      F.col("mine").alias("side")))
-    links = (tasks.join(texts.withColumnRenamed("doc_id", "first").dropDuplicates(["first"]) if _repeats(signed) else
-                        texts.withColumnRenamed("doc_id", "first"), "first")
+    repeated = _repeats(signed)
+    if repeated:  # an id may stand for several texts: each class is compared by a text of its own
+        bodies = texts.mapInPandas(_key(n), "first long, set_key binary, text binary").dropDuplicates(["first", "set_key"])
+        tasks = tasks.join(bodies, ["first", "set_key"])
+    else:
+        tasks = tasks.join(texts.withColumnRenamed("doc_id", "first"), "first")
+    links = (tasks
              .select(F.col("first").alias("doc_id"), "component", "i", "j", "side", "signature", "text")
              .groupBy("component", "i", "j").applyInPandas(_compare(n, threshold, miss), "a long, b long"))
+    if repeated:  # all texts of an id are one document
+        held = signed.join(classes.select("set_key", "first"), "set_key").select("doc_id", "first").distinct()
+        low = held.groupBy("doc_id").agg(F.min("first").alias("low"), F.count("*").alias("n")).where("n > 1")
+        links = links.union(held.join(low, "doc_id").where("first <> low").select("first", "low"))
     found = components(links)
     return (signed.select("doc_id", "n_shingles", "set_key")
             .join(classes.select("set_key", "first"), "set_key", "left")
@@ -201,7 +224,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, threshold: Fraction
 
 
 def _repeats(signed: DataFrame) -> bool:
-    """Whether any id has several rows (an id then stands for one of its texts)."""
+    """Whether any id has several rows."""
     return not signed.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 

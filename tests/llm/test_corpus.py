@@ -80,6 +80,15 @@ def test_near_duplicates(docs, texts, empty):
     assert near_text.near_duplicates(empty).count() == 0
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    rng = random.Random(15)
+    one, two, three = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, two), (2, one[1:]), (3, two[1:]), (4, three), (5, three), (5, one[2:]), (6, sentence(rng, 60))]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = sorted((r.doc_id, r.component_id) for r in near_text.near_duplicates(docs).collect())
+    assert found == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (5, 1), (6, 6)]
+
+
 def test_blocks_of_a_large_group_find_the_same_links(docs, monkeypatch):
     whole = sorted(near_text.near_duplicates(docs).collect())
     monkeypatch.setattr(near_text, "BLOCK_DOCS", 3)
