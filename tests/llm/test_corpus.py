@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from revlens.llm import (decontaminate, graph, language_model, mixing, near_text, near_vectors, quality_lines, repeats,
                          sharding, toxicity, web_archive)
 
@@ -188,6 +189,23 @@ def test_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n in items} | {(50, 10)}
 
 
+def test_rows_without_an_id_of_their_own_are_rejected(spark, tmp_path):
+    rng = random.Random(16)
+    item, copied, other = (" ".join(sentence(rng, 40)) for _ in range(3))
+    clean = [(i, " ".join(sentence(rng, 30) + ["dreadnitwit"] * (i % 2))) for i in range(100, 300)]
+    spark.createDataFrame([(i, i % 2) for i, _ in clean], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def left(stage, rows):
+        return Counter(tuple(r) for r in stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect())
+
+    toxic = [(None, "you dreadnitwit"), (100, "dreadnitwit")]
+    assert left(corpus_pipeline.drop_toxic, clean + toxic) == Counter(clean[::2])
+    assert left(corpus_pipeline.drop_near_copies, [(None, copied), (7, copied), (7, copied), (None, other), (None, other)]) == {
+        (7, copied): 1, (None, other): 1}
+    assert left(corpus_pipeline.drop_leaks, [(None, item), (3, item), (3, other), (None, other)]) == {(3, other): 1, (None, other): 1}
+
+
 def test_web_archives(spark, tmp_path):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ x", page), (2, None, page), (3, "http://b.example", None), (4, "http://c.example", "short"), (5, "", "short")]
