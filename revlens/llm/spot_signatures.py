@@ -48,7 +48,7 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -
     def of_words(words: Column) -> Column:
         def spot(i: Column) -> Column:
             behind = F.slice(words, i + 1, F.lit(REACH))
-            return F.xxhash64(F.element_at(words, i), F.slice(F.filter(behind, lambda w: ~w.isin(common)), 1, chain))
+            return F.shiftright(F.xxhash64(F.element_at(words, i), F.slice(F.filter(behind, lambda w: ~w.isin(common)), 1, chain)), 32).cast("int")
 
         def is_anchor(i: Column) -> Column:
             return F.element_at(words, i).isin(common) | ~F.exists(F.slice(words, F.greatest(i - GAP, F.lit(1)), F.lit(GAP)), lambda w: w.isin(common))
@@ -61,8 +61,8 @@ def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -
 
 
 def fingerprint(found: Column) -> Column:
-    """A set of signatures as text: 16 hexadecimal digits each."""
-    return F.array_join(F.transform(found, lambda s: F.lpad(F.hex(s), 16, "0")), "")
+    """A set of signatures as text: eight hexadecimal digits each."""
+    return F.array_join(F.transform(found, lambda s: F.right(F.lpad(F.hex(s.cast("long")), 16, "0"), F.lit(8))), "")
 
 
 def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
@@ -92,13 +92,15 @@ def followers(ids: DataFrame) -> DataFrame:
             .select(*ids.columns, F.coalesce("behind", "after").alias("next")))
 
 
-def _with_keys(docs: DataFrame, ident: str, text: str) -> DataFrame:
-    """Columns key, doc_id and text; where ids are missing or repeated, rows are numbered in their order."""
+def _with_keys(docs: DataFrame, ident: str, text: str) -> tuple[DataFrame, DataFrame | None]:
+    """Texts by key. Ids serve as keys; where they are missing or repeated, rows are numbered
+    in their order instead, and the second result tells the id of every key."""
     rows = docs.select(F.col(ident).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     if rows.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        return rows.select(F.col("doc_id").alias("key"), "doc_id", "text")
+        return rows.withColumnRenamed("doc_id", "key"), None
     ordered = rows.orderBy(F.col("doc_id").asc_nulls_first(), F.rand(0))  # equal ids may fill several tasks
-    return store_table(ordered.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text"), "numbered")
+    numbered = store_table(ordered.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text"), "numbered")
+    return numbered.select("key", "text"), numbered.select("key", "doc_id")
 
 
 def compare_edits(docs: DataFrame, text: str = "text", ident: str = "doc_id", least: float = LEAST) -> DataFrame:
@@ -109,24 +111,23 @@ def compare_edits(docs: DataFrame, text: str = "text", ident: str = "doc_id", le
     (the text), the two signature sets, and ``near_edited`` and ``near_next``, the likeness of
     the document to its edited version and to the next document.
     """
-    rows = _with_keys(docs, ident, text)
-    marked = store_table(rows.select("key", "doc_id", F.char_length("text").cast("long").alias("n_chars"), signatures(F.col("text")).alias("found")), "signatures")
-    order = store_table(followers(marked.select("key", "n_chars")), "followers")
-
-    # Each text keeps its first half and gives its beginning to the document before.
-    taken = order.select(F.col("next").alias("key"), F.col("key").alias("taker"), F.expr("n_chars div 2").cast("int").alias("size"))
-    given = rows.select("key", "text").join(taken, "key")
-    tails = given.select(F.col("taker").alias("key"), F.substring("text", F.lit(1), F.col("size")).alias("tail"))
-    n = F.char_length("text")
-    edited = (rows.select("key", "text").join(tails, "key")
-              .select("key", F.concat(F.substring("text", F.lit(1), n - F.floor(n / 2).cast("int")), "tail").alias("edited")))
-    edited = edited.select("key", "edited", signatures(F.col("edited")).alias("edited_found"))
-
-    others = marked.select(F.col("key").alias("next"), F.col("found").alias("next_found"))
-    pairs = marked.join(order.select("key", "next"), "key").join(others, "next").join(edited, "key")
-    return pairs.select("doc_id", "n_chars", "edited", "found", "edited_found",
-                        likeness(F.col("found"), F.col("edited_found"), least).alias("near_edited"),
-                        likeness(F.col("found"), F.col("next_found"), least).alias("near_next"))
+    rows, ids = _with_keys(docs, ident, text)
+    order = followers(rows.select("key", F.char_length("text").alias("n_chars")))
+    taken = order.select(F.col("next").alias("key"), F.col("key").alias("taker"), F.expr("n_chars div 2").alias("size"))
+
+    # Each text goes to its own key once, and its beginning and signatures on to the document before. Signatures
+    # are made where they are compared: that costs less than moving them.
+    given = rows.join(taken, "key")
+    given = given.select(F.col("taker").alias("key"), F.substring("text", F.lit(1), F.col("size")).alias("tail"), signatures(F.col("text")).alias("next_found"))
+    n_chars = F.char_length("text")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - F.expr("char_length(text) div 2").cast("int")), "tail")
+    met = (rows.join(given, "key")
+           .select("key", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), signatures(F.col("text")).alias("found"), "next_found")
+           .select("*", signatures(F.col("edited")).alias("edited_found")))
+    met = met.join(ids, "key") if ids is not None else met.withColumnRenamed("key", "doc_id")
+    return met.select("doc_id", "n_chars", "edited", "found", "edited_found",
+                      likeness(F.col("found"), F.col("edited_found"), least).alias("near_edited"),
+                      likeness(F.col("found"), F.col("next_found"), least).alias("near_next"))
 
 
 def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
