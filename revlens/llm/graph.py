@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = store_table(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct(), "links")
     seen = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum("b")).first()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == seen:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
         seen = state
