@@ -154,7 +154,15 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", ident: st
                          .groupBy("word").agg(F.first("prefix").alias("prefix"), F.sum("n").alias("n")), "word-counts")
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()  # a bounded part of the vocabulary
+    # The common words: at most COMMON, all those above a count that a small histogram gives.
+    level = F.floor(F.log2("n") * 16).cast("int")
+    above, least = 0, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # under a thousand levels
+        above += row["count"]
+        if above > COMMON:
+            least = row["level"] + 1
+            break
+    common = counts.where(level >= least).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     top = [_END_ID] + [int(w) for w in common["word"][:OWN_CLASS] if w != _END_ID][:OWN_CLASS - 1]
     others = counts.where(~F.col("word").isin(top)).groupBy("prefix").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
     mass, kinds = np.zeros(1 << 16), np.zeros(1 << 16)
