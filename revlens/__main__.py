@@ -2,22 +2,30 @@
 
     python -m revlens list
     python -m revlens sales_summary <tables folder> <output folder> [--format parquet|csv] [--show N] [--ui]
+    python -m revlens stream_extract_to_topic <tables folder> <output folder> --servers broker:9092 \\
+        --set source_topic=fragments --set topic=reviews --state <folder>
 
 The tables folder holds one ``<name>.parquet`` per table; for the ``csv_*``
 jobs it is the folder of exported CSV files instead. Spark settings come
 from the usual places (``spark-submit --conf``, ``spark-defaults.conf``); set
 ``spark.checkpoint.dir`` to shared storage on a cluster.
+
+``--set`` gives a job's own settings, such as its topics. Jobs on topics read the stored
+``messages`` table unless ``--servers`` names a broker. A stream started again with the same
+``--state`` folder goes on where it stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
 from revlens.operators import extract, insights, messages, model, pages, quality, reviews, walk
-from revlens.plans import crawl, dashboard, store
+from revlens.plans import crawl, current, dashboard, store
 from revlens.sources import csv_files
-from revlens.streaming import jobs
+from revlens.streaming import jobs, topics
 
 JOBS = {
     # extraction from stored pages
@@ -33,6 +41,7 @@ JOBS = {
     "page_lookup": pages.page_lookup,
     "normalize_target_urls": pages.normalize_target_urls,
     "assemble_records": pages.assemble_records,
+    "current_review_table": current.current_review_table,
     # storage
     "review_table_to_csv": store.review_table_to_csv,
     "csv_sink": store.csv_sink,
@@ -75,9 +84,26 @@ JOBS = {
     "stream_hourly_review_counts": jobs.stream_hourly_review_counts,
     "stream_dedup_messages": jobs.stream_dedup_messages,
     "consume_topic_to_console": jobs.consume_topic_to_console,
+    "topic_subscribe": jobs.topic_subscribe,
+    "publish_reviews_to_topic": jobs.publish_reviews_to_topic,
+    "stream_extract_to_topic": jobs.stream_extract_to_topic,
 }
 
 
+def job_settings(job: Callable, assigned: list[str], servers: str | None, state: str | None) -> dict:
+    """Keyword arguments of ``job`` from the command line; ValueError for those it does not take."""
+    wanted = dict(pair.split("=", 1) if "=" in pair else (pair, None) for pair in assigned)
+    if servers:
+        wanted["transport"] = topics.kafka(servers)
+    if state:
+        wanted["run"] = jobs.StreamRun.at(state)
+    known = list(inspect.signature(job).parameters)[2:]
+    wrong = [name for name, value in wanted.items() if name not in known or value is None]
+    if wrong:
+        raise ValueError(f"settings that the job does not take, or without a value: {', '.join(wrong)}; it takes: {', '.join(known) or 'none'}")
+    return wanted
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m revlens", description="Run a revlens job.")
     parser.add_argument("job", help="job name, or 'list'")
@@ -86,19 +112,26 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=0, help="also print this many result rows")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job, such as topic=reviews")
+    parser.add_argument("--servers", help="address of the message broker to read from and publish to")
+    parser.add_argument("--state", help="folder that keeps a stream's progress and output")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     if args.job not in JOBS or not args.tables or not args.output:
         parser.error(f"unknown job or missing folders; jobs: {', '.join(sorted(JOBS))}")
+    try:
+        settings = job_settings(JOBS[args.job], args.set, args.servers, args.state)
+    except ValueError as exc:
+        parser.error(str(exc))
     from pyspark.sql import SparkSession
 
     builder = SparkSession.builder.appName(f"revlens-{args.job}")
     if not args.ui:
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    result = JOBS[args.job](spark, args.tables, **settings)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).option("escape", '"').csv(args.output)

@@ -50,8 +50,10 @@ from revlens.operators.reviews import (
 from revlens.streaming.topics import (
     Transport,
     publish,
+    publish_batch,
     read_batch,
     read_stream,
+    received,
     stored_messages,
     subscription_start,
 )
@@ -75,6 +77,11 @@ class StreamRun:
         root = None if checkpoint and output else new_run_dir(spark, name)
         return cls(checkpoint or os.path.join(root, "checkpoint"), output or os.path.join(root, "output"))
 
+    @classmethod
+    def at(cls, folder: str) -> "StreamRun":
+        """The run that lives in ``folder``, for jobs that go on where they stopped."""
+        return cls(os.path.join(folder, "checkpoint"), os.path.join(folder, "output"))
+
 
 def run_until_caught_up(writer, checkpoint: str, query_name: str | None = None) -> None:
     """Start ``writer`` with an availableNow trigger and wait until it has caught up."""
@@ -380,6 +387,58 @@ def topic_publish(spark: SparkSession, base_dir: str, topic: str = "fragments-co
     return read_batch(spark, t, [topic]).select("topic", "key", "value")
 
 
+# --- live extraction ---------------------------------------------------------------------
+
+
+#: Members of an extracted review's message, with their types.
+EXTRACTED_MEMBERS = {"partition": "int", "offset": "long", "product_url": "string", "page_no": "int", "position": "int",
+                     **{m: "string" for m in mx.RECORD_MEMBERS}}
+
+
+class ExtractSink:
+    """foreachBatch writer: publishes the reviews of a batch of page fragments on one topic and,
+    unchanged, the fragments that do not decode on another."""
+
+    def __init__(self, target: Transport, topic: str, rejected: str, checkpoint: str):
+        self.target, self.topic, self.rejected, self.checkpoint = target, topic, rejected, checkpoint
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        place = ["key", "partition", "offset"]
+        value = F.to_json(F.struct(*EXTRACTED_MEMBERS), {"ignoreNullFields": "false"})
+        reviews = fragment_fields(batch, place).select(*place, F.encode(value, "UTF-8").alias("value"))
+        rejects = batch.where(mx.json_object("value").isNull()).select(*place, "value")
+        try:
+            publish_batch(reviews, self.target, self.topic, self.checkpoint)
+            publish_batch(rejects, self.target, self.rejected, self.checkpoint)
+        finally:
+            batch.unpersist()
+
+
+def extracted_reviews(msgs: DataFrame) -> DataFrame:
+    """Messages of an extraction topic, decoded; each fragment's review once."""
+    rows = msgs.select("topic", "key", mx.json_object("value").alias("o"))
+    return (rows.select("topic", "key", *[mx.member("o", m, kind).alias(m) for m, kind in EXTRACTED_MEMBERS.items()])
+            .dropDuplicates(["partition", "offset"]))
+
+
+def stream_extract_to_topic(spark: SparkSession, base_dir: str, topic: str = "reviews-live", rejected_topic: str = "reviews-rejected",
+                            source_topic: str = FRAGMENTS_TOPIC, transport: Transport | None = None, target: Transport | None = None,
+                            run: StreamRun | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live extraction: turn streamed page fragments into reviews, publish these on ``topic`` and
+    undecodable fragments on ``rejected_topic``, and return what ``topic`` has delivered.
+
+    Topics are written to ``target``: by default the broker that is read from, or a folder of
+    messages in the run's output. Started again with the same run, the job goes on where it
+    stopped, and every fragment's review still arrives once.
+    """
+    run = run or StreamRun.create(spark, "extract")
+    target = target or (transport if transport and transport.kind == "kafka" else Transport("files", os.path.join(run.output, "topics")))
+    stream = _source(spark, base_dir, transport, [source_topic], "earliest", max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(ExtractSink(target, topic, rejected_topic, run.checkpoint)), run.checkpoint)
+    return extracted_reviews(received(spark, target, topic))
+
+
 # --- reference SQL (DuckDB) over the captured messages -------------------------------
 
 _SQL_ONE_TOPIC = """
@@ -478,3 +537,8 @@ SELECT "partition", "offset", product_url, page_no, position,
   substring(title, 1, greatest(length(title) - 19, 0)) AS title
 FROM g
 """
+
+STREAM_EXTRACT_TO_TOPIC_SQL = (
+    "SELECT 'reviews-live' AS topic, m.key, r.* FROM (" + STREAM_FRAGMENTS_TO_REVIEWS_SQL + ") r JOIN "
+    """(SELECT DISTINCT ON ("partition", "offset") * FROM messages WHERE topic = 'review-fragments') m USING ("partition", "offset")
+""")

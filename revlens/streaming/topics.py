@@ -93,6 +93,18 @@ def read_stream(
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 
+def received(spark: SparkSession, t: Transport, topic: str) -> DataFrame:
+    """What a subscriber to ``topic`` has received by now: each place of the topic once, nothing
+    if no message was ever published."""
+    try:
+        held = read_batch(spark, t, [topic])
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MESSAGE_SCHEMA)
+    return held if t.kind == "kafka" else held.dropDuplicates(["partition", "offset"])
+
+
 def read_batch(spark: SparkSession, t: Transport, topics: list[str] | None = None) -> DataFrame:
     """Everything the topics hold now, as a batch DataFrame."""
     if t.kind == "kafka":
@@ -129,6 +141,24 @@ def publish(df: DataFrame, t: Transport, topic: str, checkpoint: str | None = No
     _publish_rows(msgs, t, topic, None if t.kind == "kafka" else next_offset(df.sparkSession, t, topic))
 
 
+def publish_batch(batch: DataFrame, t: Transport, topic: str, checkpoint: str) -> None:
+    """Publish one micro-batch of a stream that reads another topic.
+
+    Rows have ``key`` and ``value``, and ``partition`` and ``offset`` of the message they come from.
+    In a folder of messages they keep that partition, and their offsets follow what the topic
+    held before the stream began. So a message gets the same place whenever its batch is
+    repeated, however the batches are cut, and subscribers see it once. A broker may hold
+    the messages of a repeated batch twice; their values should tell them apart.
+    """
+    if t.kind == "kafka":
+        return _publish_rows(batch.select("key", "value"), t, topic, None)
+    spark = batch.sparkSession
+    first = _kept_number(spark, f"{checkpoint.rstrip('/')}-offsets/{topic}", lambda: next_offset(spark, t, topic))
+    rows = batch.select("key", "value", F.lit(topic).alias("topic"), "partition", (F.col("offset") + first).alias("offset"),
+                        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    rows.write.mode("append").parquet(t.location)
+
+
 def next_offset(spark: SparkSession, t: Transport, topic: str) -> int:
     """The first offset after all messages of ``topic`` in a folder of messages."""
     try:
