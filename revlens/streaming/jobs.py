@@ -6,9 +6,8 @@ in a checkpoint folder, and writes through an exactly-once sink:
 * append-only results use Spark's Parquet file sink, whose commit log makes
   a replayed batch invisible, or a ``foreachBatch`` writer that overwrites one
   folder per batch id, so a replay replaces its own output;
-* running aggregates keep their state in the streaming state store and emit
-  changed rows each batch (update mode); the current result is the latest
-  update of every key.
+* running aggregates add each batch's share to a log of sums, which is folded
+  from time to time (``merged``), so messages count however late they come.
 
 The jobs run with ``availableNow`` triggers: they process everything
 available, then stop; started again with the same checkpoint they continue
@@ -24,11 +23,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlens.functions import messages as mx
+from revlens.functions.fields import SALES_TYPE
 from revlens.operators.messages import (
     DECODED_MESSAGES_SQL,
     FRAGMENTS_TOPIC,
@@ -47,6 +47,7 @@ from revlens.operators.reviews import (
     sql_avg_rating,
     type_reviews,
 )
+from revlens.streaming.merged import MergedLog
 from revlens.streaming.topics import (
     Transport,
     publish,
@@ -59,10 +60,6 @@ from revlens.streaming.topics import (
 )
 from revlens.session import new_run_dir
 
-# Messages this much older than the latest message time seen still count in
-# hourly windows.
-LATE_MESSAGE_DELAY = "4 days"
-
 
 @dataclass
 class StreamRun:
@@ -134,39 +131,21 @@ def read_batch_folders(spark: SparkSession, path: str, schema: StructType) -> Da
     return read_folder(spark, path, full).drop("batch_id")
 
 
-def latest_updates(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The latest update of every key written by an update-mode ``BatchFolderSink``."""
-    full = StructType(list(schema.fields)).add("batch_id", "long")
-    updates = read_folder(spark, path, full)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    if not keys:
-        best = updates.agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-        return best.where(F.col("v").isNotNull()).select("v.*")
-    best = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return best.select(*keys, "v.*")
-
-
 def _source(spark: SparkSession, base_dir: str, transport: Transport | None, topics: list[str] | None,
             starting: str = "earliest", max_files_per_trigger: int | None = None,
-            run: StreamRun | None = None, late_delay: str | None = None) -> DataFrame:
+            run: StreamRun | None = None) -> DataFrame:
     """The subscribed messages, each (topic, partition, offset) once.
 
     A broker delivers every (topic, partition, offset) once, so only captured
     message folders, which may hold a message twice, are deduplicated; that
-    keeps one state entry per message, or only those within ``late_delay`` of
-    the latest message time when a delay is given (with a watermark).
+    keeps one state entry per message.
     """
     t = transport or stored_messages(base_dir)
     started_at = None
     if starting == "latest" and t.kind == "files":
         started_at = subscription_start(spark, run.checkpoint.rstrip("/") + "-started")
     stream = read_stream(spark, t, topics, starting, max_files_per_trigger, started_at)
-    if late_delay is not None:
-        stream = stream.withWatermark("timestamp", late_delay)
-    if t.kind == "kafka":
-        return stream
-    keys = ["topic", "partition", "offset"]
-    return stream.dropDuplicatesWithinWatermark(keys) if late_delay is not None else stream.dropDuplicates(keys)
+    return stream if t.kind == "kafka" else stream.dropDuplicates(["topic", "partition", "offset"])
 
 
 # --- subscribers ---------------------------------------------------------------------
@@ -266,10 +245,15 @@ def stream_records_to_table(spark: SparkSession, base_dir: str, transport: Trans
 # --- running aggregates --------------------------------------------------------------
 
 
-def _aggregate_updates(spark: SparkSession, agg: DataFrame, run: StreamRun, keys: list[str]) -> DataFrame:
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(BatchFolderSink(run.output)),
-                        run.checkpoint)
-    return latest_updates(spark, run.output, agg.schema, keys)
+def _merged_rows(rows: DataFrame, run: StreamRun, keys: list[str], merge=F.sum) -> DataFrame:
+    """Run a stream of keys and values into a merged log and return the result so far."""
+    log = MergedLog(run.output, rows.schema, keys, merge)
+    run_until_caught_up(rows.writeStream.foreachBatch(log), run.checkpoint)
+    return log.read(rows.sparkSession)
+
+
+def _one_if(condition) -> Column:
+    return F.when(condition, 1).otherwise(0).cast("long")
 
 
 def _typed_records_stream(spark, base_dir, transport, max_files_per_trigger) -> DataFrame:
@@ -283,11 +267,9 @@ def stream_sales_by_country(spark: SparkSession, base_dir: str, transport: Trans
     """Running sales total and review count per country over the review-records stream."""
     run = run or StreamRun.create(spark, "sales-by-country")
     rows = _typed_records_stream(spark, base_dir, transport, max_files_per_trigger)
-    agg = rows.where(F.col("country").isNotNull()).groupBy("country").agg(
-        F.sum("price").alias("sum_price"), F.count(F.lit(1)).alias("reviews")
-    )
-    state = _aggregate_updates(spark, agg, run, ["country"])
-    return state.select("country", sales_of("sum_price").alias("sales"), F.col("reviews").cast("long"))
+    rows = rows.where(F.col("country").isNotNull()).select(
+        "country", F.col("price").cast(SALES_TYPE).alias("sum_price"), F.lit(1).cast("long").alias("reviews"))
+    return _merged_rows(rows, run, ["country"]).select("country", sales_of("sum_price").alias("sales"), "reviews")
 
 
 def stream_kpis(spark: SparkSession, base_dir: str, transport: Transport | None = None,
@@ -295,16 +277,12 @@ def stream_kpis(spark: SparkSession, base_dir: str, transport: Transport | None
     """The dashboard's three KPIs kept up to date over the review-records stream."""
     run = run or StreamRun.create(spark, "kpis")
     rows = _typed_records_stream(spark, base_dir, transport, max_files_per_trigger)
-    agg = rows.agg(
-        F.count("colour").alias("num_sales"),
-        F.sum("stars").alias("sum_stars"), F.count("stars").alias("n_stars"),
-        F.sum("price").alias("sum_price"), F.count("price").alias("n_price"),
+    rows = rows.select(
+        _one_if(F.col("colour").isNotNull()).alias("num_sales"),
+        F.col("stars").cast("decimal(12,1)").alias("sum_stars"), _one_if(F.col("stars").isNotNull()).alias("n_stars"),
+        F.col("price").cast(SALES_TYPE).alias("sum_price"), _one_if(F.col("price").isNotNull()).alias("n_price"),
     )
-    state = _aggregate_updates(spark, agg, run, []).withColumn("_k", F.lit(1))
-    # One result row even before any message arrived: count 0, no averages.
-    one = spark.range(1).select(F.lit(1).alias("_k"))
-    v = one.join(state, "_k", "left")
-    return v.select(
+    return _merged_rows(rows, run, []).select(
         F.coalesce("num_sales", F.lit(0)).cast("long").alias("num_sales"),
         avg_rating_of("sum_stars", "n_stars").alias("avg_rating"),
         avg_price_of("sum_price", "n_price").alias("avg_price"),
@@ -312,21 +290,17 @@ def stream_kpis(spark: SparkSession, base_dir: str, transport: Transport | None
 
 
 def stream_hourly_review_counts(spark: SparkSession, base_dir: str, transport: Transport | None = None,
-                                run: StreamRun | None = None, late_delay: str = LATE_MESSAGE_DELAY,
+                                run: StreamRun | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Decoded review messages per product and UTC hour of message time.
 
-    A watermark on message time lets messages up to ``late_delay`` behind the
-    latest time seen still count, and lets the state of closed hours go.
+    Every message adds to its hour at once, however late it comes: hours are never closed.
     """
     run = run or StreamRun.create(spark, "hourly")
-    stream = _source(spark, base_dir, transport, [RECORDS_TOPIC], "earliest", max_files_per_trigger,
-                     late_delay=late_delay)
-    rows = decode_records(stream, ["timestamp"]).where(F.col("product_url").isNotNull())
-    agg = rows.groupBy(F.window("timestamp", "1 hour").alias("w"), "product_url").agg(
-        F.count(F.lit(1)).alias("reviews")
-    ).select(F.col("w.start").alias("window_start"), "product_url", "reviews")
-    return _aggregate_updates(spark, agg, run, ["window_start", "product_url"])
+    stream = _source(spark, base_dir, transport, [RECORDS_TOPIC], "earliest", max_files_per_trigger)
+    rows = decode_records(stream, ["timestamp"]).where(F.col("product_url").isNotNull()).select(
+        F.window("timestamp", "1 hour").start.alias("window_start"), "product_url", F.lit(1).cast("long").alias("reviews"))
+    return _merged_rows(rows, run, ["window_start", "product_url"])
 
 
 def stream_dedup_messages(spark: SparkSession, base_dir: str, transport: Transport | None = None,
@@ -335,22 +309,19 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str, transport: Transpo
     """Review messages without capture copies and producer redeliveries.
 
     Among messages with a payload that share topic, key and value, the one
-    with the smallest (partition, offset) is kept, whatever the arrival order:
-    the dedup state holds, per (topic, key digest, value digest), the smallest
-    message seen. Messages without a payload are all kept.
+    with the smallest (partition, offset) is kept, whatever the arrival order.
+    Messages without a payload are all kept.
     """
     run = run or StreamRun.create(spark, "dedup")
-    stream = _source(spark, base_dir, transport, [RECORDS_TOPIC, FRAGMENTS_TOPIC], "earliest",
-                     max_files_per_trigger)
+    # Messages captured twice have one digest, so the source needs no deduplication of its own.
+    stream = read_stream(spark, transport or stored_messages(base_dir), [RECORDS_TOPIC, FRAGMENTS_TOPIC],
+                         max_files_per_trigger=max_files_per_trigger)
     digest = F.when(
         F.col("value").isNull(),
         F.concat(F.lit("message:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string")),
     ).otherwise(F.concat(F.coalesce(F.sha2("key", 256), F.lit("no-key")), F.lit(":"), F.sha2("value", 256)))
-    agg = stream.groupBy("topic", digest.alias("digest")).agg(
-        F.min(F.struct("partition", "offset", "key", "value", "timestamp")).alias("m")
-    ).select("topic", "digest", "m.*")
-    state = _aggregate_updates(spark, agg, run, ["topic", "digest"])
-    return state.select("topic", "partition", "offset", "key", "value", "timestamp")
+    rows = stream.select("topic", digest.alias("digest"), F.struct("partition", "offset", "key", "value", "timestamp").alias("m"))
+    return _merged_rows(rows, run, ["topic", "digest"], F.min).select("topic", "m.*")
 
 
 # --- producers -------------------------------------------------------------------------
