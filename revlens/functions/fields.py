@@ -28,6 +28,7 @@ SITE_BASE = "https://shop.example"
 # Written review date forms: day-first and month-first, full or three-letter
 # English month names (parsing ignores letter case).
 WRITTEN_DATE_PATTERNS = ("d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy", "MMM d, yyyy")
+WRITTEN_DATE_FORM = r"^(?i:[0-9]{1,2} [a-z]+ [0-9]{4}|[a-z]+ [0-9]{1,2}, [0-9]{4})\z"
 # Stored review date form.
 STORED_DATE_PATTERN = "dd/MM/yyyy"
 
@@ -85,7 +86,7 @@ def normalize_written_date(c) -> Column:
     """Written date ('3 May 2021', 'May 3, 2021') as 'dd/MM/yyyy'; NULL when no real date."""
     c = _col(c)
     parsed = F.coalesce(*[F.try_to_date(c, p) for p in WRITTEN_DATE_PATTERNS])
-    return F.date_format(parsed, STORED_DATE_PATTERN)
+    return F.when(c.rlike(WRITTEN_DATE_FORM), F.date_format(parsed, STORED_DATE_PATTERN))
 
 
 def date_from_date_line(c) -> Column:

@@ -40,14 +40,19 @@ class Transport:
 
 
 def stored_messages(base_dir: str, name: str = "messages") -> Transport:
-    """The captured-messages table ``<base_dir>/<name>.parquet`` as a files transport."""
-    return Transport("files", base_dir, f"{name}.parquet")
+    """The captured-messages table ``<base_dir>/<name>.parquet``, a file or a folder, as a files transport."""
+    return Transport("files", f"{base_dir}/{{{name}.parquet}}")  # streams accept a single file only as a pattern
 
 
 def kafka(servers: str, **options: str) -> Transport:
     return Transport("kafka", servers, None, dict(options))
 
 
+def _accept_repeated_members(spark: SparkSession) -> None:
+    """Let payloads repeat a JSON member, the last one counting. Spark refuses such objects unless told."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _kafka_reader(reader, t: Transport, topics: list[str] | None):
     reader = reader.format("kafka").option("kafka.bootstrap.servers", t.location)
     if topics:
@@ -78,6 +83,7 @@ def read_stream(
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
+    _accept_repeated_members(spark)
     if t.kind == "kafka":
         df = _kafka_reader(spark.readStream, t, topics).option("startingOffsets", starting).load()
         return df.select(*MESSAGE_COLUMNS)
@@ -107,6 +113,7 @@ def received(spark: SparkSession, t: Transport, topic: str) -> DataFrame:
 
 def read_batch(spark: SparkSession, t: Transport, topics: list[str] | None = None) -> DataFrame:
     """Everything the topics hold now, as a batch DataFrame."""
+    _accept_repeated_members(spark)
     if t.kind == "kafka":
         df = _kafka_reader(spark.read, t, topics).option("startingOffsets", "earliest") \
             .option("endingOffsets", "latest").load().select(*MESSAGE_COLUMNS)

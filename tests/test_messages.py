@@ -278,3 +278,16 @@ def test_two_publications_and_a_published_stream_keep_every_message(spark):
         publish(spark.readStream.schema("key binary, value binary").parquet(source), topic, "t", checkpoint)
     held = jobs.topic_subscribe(spark, "", "t", transport=topic)
     assert sorted(bytes(r.value).decode() for r in held.collect()) == sorted(f"{n}{i}" for n in "abcd" for i in range(20))
+
+
+def test_repeated_members_and_long_days(spark, tmp_path):
+    # Made-up payloads: repeated members, the last counting, and days of three digits.
+    values = ['{"title": "a", "title": "b", "price": "1"}', '{"review_date": "Reviewed in Japan on 003 May 2021"}',
+              '{"review_date": "Reviewed in Japan on 03 May 2021"}', '{"review_date": "Reviewed in Japan on May 3, 2021"}']
+    rows = [(None, v.encode(), topic, 0, k, dt.datetime(2023, 4, 1), 0) for topic in (ms.RECORDS_TOPIC, ms.FRAGMENTS_TOPIC) for k, v in enumerate(values)]
+    spark.createDataFrame(rows, ms.mx.MESSAGE_SCHEMA).write.parquet(str(tmp_path / "messages.parquet"))
+    base = str(tmp_path)
+    assert [(r.title, r.price) for r in ms.records_to_table(spark, base).where("offset = 0").collect()] == [("b", "1")]
+    assert ms.undecodable_messages(spark, base).count() == 0
+    assert {r.offset: r.date_text for r in ms.normalize_date(spark, base).collect()} == {1: None, 2: "03/05/2021", 3: "03/05/2021"}
+    assert {r.offset: r.title for r in jobs.stream_records_to_table(spark, base).collect()}[0] == "b"
