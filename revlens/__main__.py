@@ -22,7 +22,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from revlens.operators import extract, insights, messages, model, pages, quality, reviews, walk
+from revlens.operators import complaints, extract, insights, messages, model, pages, quality, reviews, walk
 from revlens.plans import crawl, current, dashboard, store
 from revlens.sources import csv_files
 from revlens.streaming import jobs, topics
@@ -69,6 +69,7 @@ JOBS = {
     "approx_price_percentiles": quality.approx_price_percentiles,
     "approx_facet_cardinalities": quality.approx_facet_cardinalities,
     "stars_from_text": model.stars_from_text,
+    "complaint_words_by_product": complaints.complaint_words_by_product,
     "price_history_by_product": insights.price_history_by_product,
     "review_volume_by_month": insights.review_volume_by_month,
     "shared_review_texts": insights.shared_review_texts,

@@ -33,8 +33,6 @@ from revlens.session import new_run_dir, read_table
 FACETS = ["colour", "country", "date", "size", "stars"]
 BREAKDOWNS = ["country", "size", "colour"]
 DEFAULT_SELECTION_LABEL = "well rated"
-# Saved selections up to this many rows are broadcast to the facet cube join.
-SELECTION_BROADCAST_LIMIT = 10_000
 
 
 # --- typing ------------------------------------------------------------------------
@@ -359,38 +357,55 @@ def facet_cube(typed: DataFrame) -> DataFrame:
     )
 
 
-def _member(values: Column, x: Column, match) -> Column:
-    """Selection list semantics: NULL list passes; NULL element matches NULL."""
-    return values.isNull() | F.coalesce(
-        F.exists(values, lambda e: (e.isNull() & x.isNull()) | F.coalesce(match(e), F.lit(False))),
-        F.lit(False),
-    )
+def _facet_text(facet: str, c: Column) -> Column:
+    """A facet's value as text, the same for stored values and for those of saved selections."""
+    return {"date": F.date_format(c, fx.STORED_DATE_PATTERN), "stars": c.cast("double").cast("string")}.get(facet, c)
 
 
-def selection_join_condition(cube: DataFrame, sel: DataFrame) -> Column:
-    return (
-        _member(sel["sel_colour"], cube["colour"], lambda e: e == cube["colour"])
-        & _member(sel["sel_country"], cube["country"], lambda e: e == cube["country"])
-        & _member(sel["sel_size"], cube["size"], lambda e: e == cube["size"])
-        & _member(sel["sel_stars"], cube["stars"], lambda e: e == cube["stars"].cast("double"))
-        & _member(sel["sel_date"], cube["date"],
-                  lambda e: F.try_to_date(e, fx.STORED_DATE_PATTERN) == cube["date"])
-    )
+def _allowed_texts(facet: str) -> Column:
+    """A selection's list for a facet as texts; dates that do not exist allow nothing, NULL allows missing values."""
+    read = lambda e: F.try_to_date(e, fx.STORED_DATE_PATTERN) if facet == "date" else e
+    texts = F.transform(facet, lambda e: F.struct(e.isNull().alias("missing"), _facet_text(facet, read(e)).alias("text")))
+    return F.array_distinct(F.filter(texts, lambda t: t["missing"] | t["text"].isNotNull())["text"])
+
+
+def selection_index(selections: DataFrame) -> DataFrame:
+    """Selections by one facet value that a row must have to pass: the shortest of their lists.
+
+    Columns: facet, value (one row for each value in that list), selection_ids of all equal
+    selections, and the allowed texts of every facet. Selections without any list are found
+    under the facet 'any'.
+    """
+    lists = selections.select("selection_id", *[_allowed_texts(f).alias(f"allowed_{f}") for f in FACETS])
+    lists = lists.groupBy(*[f"allowed_{f}" for f in FACETS]).agg(F.collect_list("selection_id").alias("selection_ids"))
+    shortest = F.array_min(F.filter(F.array(*[
+        F.when(F.col(f"allowed_{f}").isNotNull(), F.struct(F.size(f"allowed_{f}").alias("n"), F.lit(f).alias("facet"))) for f in FACETS]), lambda x: x.isNotNull()))
+    chosen = F.coalesce(shortest["facet"], F.lit("any"))
+    values = F.when(chosen == "any", F.array(F.lit(None).cast("string")))
+    for f in FACETS:
+        values = values.when(chosen == f, F.col(f"allowed_{f}"))
+    return lists.select(chosen.alias("facet"), F.explode(values).alias("value"), "selection_ids", *[f"allowed_{f}" for f in FACETS])
 
 
 def summaries_for_selections(typed: DataFrame, selections: DataFrame) -> DataFrame:
-    """Dashboard rows for every selection, tagged with ``selection_id``."""
+    """Dashboard rows for every selection, tagged with ``selection_id``.
+
+    Every facet combination looks itself up in the selections' index by each of its values,
+    and only the selections found there test its other facets.
+    """
     spark = typed.sparkSession
-    sel = selections.select(
-        "selection_id", *[F.col(f).alias(f"sel_{f}") for f in FACETS]
-    )
-    cube = facet_cube(typed)
-    n_sel = sel.count()
-    sel_side = F.broadcast(sel) if n_sel <= SELECTION_BROADCAST_LIMIT else sel
-    joined = cube.join(sel_side, selection_join_condition(cube, sel), "inner")
-    parts = _grouping_set_partials(joined.select("selection_id", *BREAKDOWNS, "num_sales", "sum_price",
-                                                 "n_price", "sum_stars", "n_stars"), ["selection_id"])
-    zeros = _zero_totals(spark, sel.select("selection_id"), ["selection_id"])
+    texts = {f: _facet_text(f, F.col(f)) for f in FACETS}
+    keys = [F.struct(F.lit(f).alias("facet"), texts[f].alias("value")) for f in FACETS]
+    keys.append(F.struct(F.lit("any").alias("facet"), F.lit(None).cast("string").alias("value")))
+    cube = facet_cube(typed).select("*", *[texts[f].alias(f"text_{f}") for f in FACETS], F.inline(F.array(*keys)))
+    index = selection_index(selections)
+    found = cube.join(index, (cube["facet"] == index["facet"]) & cube["value"].eqNullSafe(index["value"]))
+    for f in FACETS:
+        allowed, text = F.col(f"allowed_{f}"), F.col(f"text_{f}")
+        found = found.where(allowed.isNull() | F.exists(allowed, lambda e: e.eqNullSafe(text)))
+    parts = _grouping_set_partials(found.select(F.explode("selection_ids").alias("selection_id"), *BREAKDOWNS, "num_sales", "sum_price",
+                                                "n_price", "sum_stars", "n_stars"), ["selection_id"])
+    zeros = _zero_totals(spark, selections.select("selection_id"), ["selection_id"])
     return _finish_summary(parts.unionByName(zeros), ["selection_id"])
 
 
