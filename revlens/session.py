@@ -16,6 +16,8 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Whether Spark removes a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -92,11 +94,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def store_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
-    Like ``cut_lineage``, but later reads load only the columns they need.
+    Like ``cut_lineage``, but later reads load only the columns they need, and the
+    shuffle files behind the table are removed once it is written, so that a job of
+    many steps does not keep them all on the executors' disks.
     """
-    path = os.path.join(new_run_dir(df.sparkSession, label), "table.parquet")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = os.path.join(new_run_dir(spark, label), "table.parquet")
+    kept = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, kept)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
