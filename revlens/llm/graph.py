@@ -1,7 +1,11 @@
-"""Connected components of a link table, for near-duplicate groups."""
+"""Groups that share a key, compared inside tasks, and connected components of the links found."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +38,43 @@ def components(links: DataFrame) -> DataFrame:
         small = (large.join(least, "a")
                  .select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b")).where("a <> b").distinct())
         edges = store_table(small, "links")
+
+
+def shared_keys(entered: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """Rows (``key``, ``member``, ``i``, ``j``, ``side``) to compare the members that share a key.
+
+    Keys held by one member are left out, and of keys with the same members only the lowest
+    stays. Members of a key are cut into blocks of about ``block``, and every pair of blocks
+    (``i``, ``j``) is a group of its own, in which ``side`` is the member's block.
+    """
+    held = entered.groupBy(key).agg(F.count("*").alias("n"), F.min(member).alias("least"), F.bit_xor(F.xxhash64(member)).alias("mixed")).where("n > 1")
+    once = held.groupBy("n", "least", "mixed").agg(F.min(key).alias(key)).select(key, F.ceil(F.col("n") / block).cast("int").alias("n_blocks"))
+    return (entered.join(once, key).withColumn("side", F.pmod(F.xxhash64(member), F.col("n_blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .select(key, member, F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side"))
+
+
+def sorted_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each value of the integer columns ``keys``, from batches sorted by them."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        values = rows[keys].to_numpy()
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield rows.iloc[begin:end]
+        rest = rows.iloc[cuts[-1]:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` (the lowest position connected with each position) after linking ``a`` with ``b``."""
+    a, b, root = label[a], label[b], np.arange(len(label))
+    while True:
+        low, new = np.minimum(root[a], root[b]), root.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        if np.array_equal(new, root):
+            return root[label]
+        root = new

@@ -3,16 +3,15 @@
 Unit vectors are projected at random to pairs of eight dimensions and decoded to the
 nearest points of the E8 lattice; a vector's cell in a table is its pair of points. In
 each of ``TABLES`` tables a vector is also entered in two neighbouring cells, those of
-the second-nearest point of either half. Vectors sharing a cell fall into one
-candidate group, and all pairs of a group are compared by cosine in double precision,
-block by block; pairs never become rows. Equal vectors take part once, with their number.
+the second-nearest point of either half. The vectors of each cell are compared by cosine
+in double precision, block by block, and a pair that shares several cells counts in the
+lowest of them only; pairs never become rows. Equal vectors take part once, with their number.
 
-With the default tables, recall against a comparison of all pairs was above 0.999 on
-clustered vectors at cosine 0.95 and more.
+Of pairs at a cosine of exactly 0.95, about 99.8% share a cell in the default tables.
 
 Defined cases: vectors that are null, empty, zero or hold null or non-finite components
 link with nothing; vectors of different lengths do not link; repeated ids keep their
-rows; an empty table gives an empty result; other columns are ignored.
+rows; a vector whose rows all lack an id links with its copies only; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,15 +24,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.graph import components
+from revlens.llm.graph import components, merge_labels, shared_keys, sorted_groups
 from revlens.session import read_table, ship_package, store_table
 
 COSINE = 0.95
-TABLES = 12
+TABLES = 16
 #: Scale of the projections: smaller means larger cells.
 SCALE = 0.6
-#: Most vectors of one block of a candidate group.
-BLOCK = 4096
+#: About the most vectors in one block of a cell, and the most pairs compared at once.
+BLOCK, PAIRS = 2048, 1 << 20
 
 
 def _nearest_even(x: np.ndarray) -> np.ndarray:
@@ -80,26 +79,38 @@ def _hash_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows
 
 
+def _first_shared(cells: np.ndarray, a: np.ndarray, b: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``a`` and ``b`` that share no cell below ``cell``; ``cells`` has a row of three per table."""
+    table = 0
+    while len(a) and table < cells.shape[1]:
+        more = slice(table, table + max(1, (1 << 16) // len(a)))
+        x, y = cells[a, more], cells[b, more]
+        new = ~((x[..., :, None] == y[..., None, :]) & (x < cell)[..., None]).any(axis=(1, 2, 3))
+        a, b, table = a[new], b[new], more.stop
+    return a, b
+
+
 def _compare(cosine: float):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        ids, copies, side = (group[c].to_numpy() for c in ("vec_id", "copies", "side"))
-        unit = [np.frombuffer(u) for u in group["unit"]]
-        size = np.array([len(u) for u in unit])
-        linked, least = np.zeros(len(ids), np.int64), ids.copy()
-        for n in np.unique(size):
-            at = np.flatnonzero(size == n)
-            x = np.stack([unit[i] for i in at])
-            near = x @ x.T >= cosine
-            near &= side[at][:, None] != side[at] if len(np.unique(side)) > 1 else ~np.eye(len(at), dtype=bool)
-            linked[at] = near @ copies[at]
-            root, rows = ids[at].copy(), [np.flatnonzero(r) for r in near]
-            while True:  # the smallest id reachable inside this task
-                lower = np.array([min(root[i], root[r].min()) if len(r) else root[i] for i, r in enumerate(rows)])
-                if (lower == root).all():
-                    break
-                root = lower
-            least[at] = root
-        return pd.DataFrame({"vec_id": ids, "n": linked, "low": least})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in sorted_groups(batches, ["cell", "i", "j", "size"]):
+            cell, i, j = (int(group[c].iloc[0]) for c in ("cell", "i", "j"))
+            ids, copies, side = (group[c].to_numpy() for c in ("vec_id", "copies", "side"))
+            unit = np.frombuffer(b"".join(group["unit"])).reshape(len(ids), -1)
+            own = np.stack(list(group["cells"])).reshape(len(ids), -1, 3)
+            linked, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+            rows = max(1, PAIRS // len(ids))
+            for begin in range(0, len(ids), rows):
+                a, b = np.nonzero(unit[begin:begin + rows] @ unit.T >= cosine)
+                a += begin
+                new = (a < b) & (side[a] != side[b]) if i < j else a < b
+                a, b = _first_shared(own, a[new], b[new], cell)
+                if len(a):
+                    np.add.at(linked, a, copies[b])
+                    np.add.at(linked, b, copies[a])
+                    label = merge_labels(label, a, b)
+            at = np.flatnonzero(linked)
+            if len(at):
+                yield pd.DataFrame({"same": group["same"].to_numpy()[at], "vec_id": ids[at], "n": linked[at], "low": ids[label[at]]})
     return run
 
 
@@ -112,21 +123,15 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, vector: str = "embe
     classes = store_table(hashed.where("same is not null").groupBy("same").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("unit").alias("unit"), F.first("cells").alias("cells")), "classes")
 
-    entered = classes.select("first", F.explode("cells").alias("cell"))
-    shared = entered.groupBy("cell").agg(F.min("first").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = components(entered.join(shared, "cell").select("first", "low").where("first <> low"))
-    members = (groups.union(groups.select("component", "component").distinct()).toDF("first", "component")
-               .join(classes.select("first", "copies", "unit"), "first"))
-    cuts = groups.groupBy("component").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("n_blocks"))
-    tasks = (members.join(cuts, "component").withColumn("side", F.pmod(F.xxhash64("first"), F.col("n_blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select(F.col("first").alias("vec_id"), "component", "copies", "unit", "side",
-                     F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")))
-    compared = store_table(tasks.groupBy("component", "i", "j").applyInPandas(_compare(cosine), "vec_id long, n long, low long"), "links")
-    linked = compared.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n").alias("linked"))
-    found = components(compared.select("vec_id", "low").where("vec_id <> low")).withColumnRenamed("id", "first")
+    entered = classes.where("first is not null").select("same", F.explode(F.array_distinct("cells")).alias("cell"))
+    groups = (shared_keys(entered, "cell", "same", BLOCK)
+              .join(classes.withColumnRenamed("first", "vec_id").withColumn("size", F.length("unit")), "same")
+              .repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j", "size", "vec_id"))
+    compared = store_table(groups.mapInPandas(_compare(cosine), "same binary, vec_id long, n long, low long"), "links")
+    linked = compared.groupBy("same").agg(F.sum("n").alias("linked"))
+    found = components(compared.select("vec_id", "low")).withColumnRenamed("id", "first")
     return (hashed.select("vec_id", "same").join(classes.select("same", "first", "copies"), "same", "left")
-            .join(linked, "first", "left").join(found, "first", "left")
+            .join(linked, "same", "left").join(found, "first", "left")
             .select("vec_id", (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("linked", F.lit(0))).alias("n_links"),
                     F.coalesce("component", "first", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

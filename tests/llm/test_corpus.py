@@ -125,6 +125,28 @@ def test_near_vectors(spark):
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_blocks_of_a_crowded_cell_find_the_same_links(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centre = rng.standard_normal(24)
+    rows = [(i % 290, [float(x) for x in centre + 0.15 * rng.standard_normal(24)]) for i in range(300)]  # ten ids have two vectors
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = sorted(near_vectors.near_vectors(table).collect())
+    monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    monkeypatch.setattr(near_vectors, "PAIRS", 100)
+    assert sorted(near_vectors.near_vectors(table).collect()) == whole and sum(r.n_links for r in whole) > 1000
+
+
+def test_vectors_at_the_threshold_share_a_cell():
+    rng = np.random.default_rng(5)
+    x, off = rng.standard_normal((2, 4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    off -= (off * x).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + math.sqrt(1 - 0.95**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+    one, two = (near_vectors.cells(v) for v in (x, y))
+    assert (one[:, :, None] == two[:, None, :]).any(axis=(1, 2)).mean() > 0.99
+    assert len(np.unique(one)) > 0.9 * one.size  # unrelated vectors rarely meet
+
+
 def test_sharding(docs, texts, empty):
     rows = sharding.assign(docs, 4).toPandas()
     assert sorted(rows.doc_id) == sorted(texts)
