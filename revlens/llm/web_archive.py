@@ -38,6 +38,8 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT_BYTES = 1000
 #: Neighbouring records are read together up to about this many bytes.
 RANGE_BYTES = 4 << 20
+#: One reading task for about this many bytes of archives.
+TASK_BYTES = 16 << 20
 DATE = "2023-05-01T00:00:00Z"
 _LIMIT32 = 0xFFFFFFFF
 
@@ -169,7 +171,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 columns = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
                 yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
 
-    ranges = archives.mapInPandas(locate, "path string, begin long, length long").repartition("path", "begin")
+    stored = archives.agg(F.sum("size")).first()[0] or 0
+    ranges = archives.mapInPandas(locate, "path string, begin long, length long").repartition(1 + stored // TASK_BYTES)
     return ranges.mapInPandas(fetch, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
                                      "refers_to long, payload binary")
 
