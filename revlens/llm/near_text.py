@@ -4,13 +4,14 @@ them by a posterior bound, and full shingle sets confirm every link.
 1. One pass turns each text into its number of distinct word shingles, a digest of
    that set, and a MinHash signature. Documents with equal sets form a class; from
    here on only one document per class takes part.
-2. Classes that share a band of their signatures fall into one candidate group (two
-   sets at the threshold share none of the 32 bands with a chance of about 5e-8).
-3. Inside a group, signatures are compared batch by batch. After m agreements in n
-   positions, and with a uniform prior, the similarity is at or above the threshold
-   with probability P(Bin(n + 1, threshold) <= m); pairs below ``miss`` are dropped.
-   The others are compared on their full sets. Pairs that are connected already are
-   skipped: components need links, not all pairs, and no pair is ever a row.
+2. The signatures of classes that share a band (two sets at the threshold share none of
+   the 32 bands with a chance of about 5e-8) are compared batch by batch. After m
+   agreements in n positions, and with a uniform prior, the similarity is at or above the
+   threshold with probability P(Bin(n + 1, threshold) <= m); pairs below ``miss`` are
+   dropped, and the others connect classes to candidate groups.
+3. Inside a group, pairs that pass the same bound are compared on their full sets. Pairs
+   that are connected already are skipped: components need links, not all pairs, and no
+   pair is ever a row.
 4. Groups too large for one task are cut into blocks, and every pair of blocks is one
    task of bounded memory.
 
@@ -32,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.graph import components
+from revlens.llm.graph import components, merge_labels, shared_keys, sorted_groups
 from revlens.llm.words import blocks, gram_hashes, inside_text, split_words
 from revlens.session import read_table, ship_package, store_table
 
@@ -44,6 +45,8 @@ BATCH = 16
 MISS = 1e-8
 #: Most shingles and documents of one block of a candidate group.
 BLOCK_SHINGLES, BLOCK_DOCS = 4_000_000, 8192
+#: Most pairs of signatures compared at once.
+PAIRS = 1 << 18
 _PAD = np.uint64(0x5851F42D4C957F2D)
 _rng = np.random.default_rng(20240607)
 _XOR = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -160,6 +163,45 @@ def linked_pairs(sets: list[np.ndarray], sigs: np.ndarray, side: np.ndarray | No
     return links
 
 
+def likely_groups(sizes: np.ndarray, sigs: np.ndarray, side: np.ndarray | None = None,
+                  threshold: Fraction = THRESHOLD, miss: float = MISS) -> np.ndarray:
+    """The lowest position that each set is connected with by pairs that may be at the threshold.
+
+    With ``side``, only sets of different sides are compared.
+    """
+    up, down = threshold.numerator, threshold.denominator
+    needed = needed_matches(threshold, miss, BATCH, sigs.shape[1])
+    label, step = np.arange(len(sizes)), max(1, PAIRS // len(sizes))
+    for begin in range(0, len(sizes), step):
+        mine = np.arange(begin, min(begin + step, len(sizes)))[:, None]
+        open_pairs = (mine < np.arange(len(sizes))) & (label[mine] != label)
+        open_pairs &= np.minimum(sizes[mine], sizes) * down >= np.maximum(sizes[mine], sizes) * up
+        if side is not None:
+            open_pairs &= side[mine] != side
+        a, b = np.nonzero(open_pairs)
+        a, agree = a + begin, np.zeros(len(a), np.int64)
+        for k, least in enumerate(needed):
+            part = sigs[:, k * BATCH:(k + 1) * BATCH]
+            agree = agree + (part[a] == part[b]).sum(axis=1)
+            keep = agree >= least
+            a, b, agree = a[keep], b[keep], agree[keep]
+        if len(a):
+            label = merge_labels(label, a, b)
+    return label
+
+
+def _likely(threshold: Fraction, miss: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in sorted_groups(batches, ["band", "i", "j"]):
+            sigs = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(len(group), -1)
+            side = group["side"].to_numpy() if group["i"].iloc[0] < group["j"].iloc[0] else None
+            label, ids = likely_groups(group["size"].to_numpy(), sigs, side, threshold, miss), group["first"].to_numpy()
+            at = np.flatnonzero(label != np.arange(len(label)))
+            if len(at):
+                yield pd.DataFrame({"a": ids[at], "b": ids[label[at]]})
+    return run
+
+
 def _compare(n: int, threshold: Fraction, miss: float):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id", ignore_index=True)
@@ -183,12 +225,14 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, threshold: Fraction
     classes = store_table(signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("first"), F.min_by("signature", "doc_id").alias("signature"), F.first("n_shingles").alias("size")), "classes")
 
-    # Candidate groups: classes connected by shared bands.
-    bands = classes.select("first", F.posexplode(F.transform(
+    # Candidate groups: classes connected by pairs that share a band and may be similar enough.
+    bands = classes.where("first is not null").select("set_key", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda k: F.xxhash64(F.substring("signature", k * (4 * ROWS) + 1, F.lit(4 * ROWS)), k))).alias("k", "band")).drop("k")
-    least = bands.groupBy("band").agg(F.min("first").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = components(bands.join(least, "band").select("first", "low").where("first <> low"))
+    sharing = (shared_keys(bands, "band", "set_key", BLOCK_DOCS).join(classes, "set_key")
+               .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "first"))
+    groups = components(sharing.select("band", "i", "j", "side", "first", "size", "signature")
+                        .mapInPandas(_likely(threshold, miss), "a long, b long"))
     roots = groups.select(F.col("component").alias("id"), "component").distinct()
     members = (groups.union(roots).withColumnRenamed("id", "first")
                .join(classes, "first").select("first", "set_key", "component", "signature", "size"))

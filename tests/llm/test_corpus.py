@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -81,6 +82,17 @@ def test_near_duplicates(docs, texts, empty):
     assert near_text.near_duplicates(empty).count() == 0
 
 
+def test_only_likely_pairs_connect_candidates():
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 32, 128, dtype=np.uint32)
+    sigs = np.stack([np.where(rng.random(128) < share, base, rng.integers(0, 1 << 32, 128, dtype=np.uint32)) for share in [1, .9, .3] * 20])
+    sizes = np.full(60, 100)
+    label = near_text.likely_groups(sizes, sigs)
+    assert all(label[i] == (i if i % 3 == 2 else 0) for i in range(60))
+    sizes[1] = 200  # too long to be similar
+    assert near_text.likely_groups(sizes, sigs)[1] == 1
+
+
 def test_every_text_of_a_repeated_id_is_compared(spark):
     rng = random.Random(15)
     one, two, three = (sentence(rng, 60) for _ in range(3))
@@ -191,6 +203,18 @@ def test_widely_leaked_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 4) for i in range(60) if i % 5}
 
 
+def test_a_phrase_that_many_items_share_joins_nothing(spark):
+    rng = random.Random(15)
+    phrase = "what is the name of the".split()
+    items = [(i, " ".join(phrase + [f"w{rng.randrange(10**9)}" for _ in range(1 + i % 12)])) for i in range(2000)]
+    rows = [(i, " ".join(sentence(rng, 20) + phrase + sentence(rng, 20))) for i in range(2000)] + [(5000 + i, items[i][1]) for i in range(30)]
+    began = time.monotonic()
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(5000 + i, i) for i in range(30)}
+    assert time.monotonic() - began < 60
+
+
 def test_items_with_the_same_id_are_found(spark):
     rng = random.Random(13)
     one, two, three = (" ".join(sentence(rng, 20)) for _ in range(3))
