@@ -1,8 +1,9 @@
 """Find benchmark items, copied or edited, in training documents.
 
-Every word triple of an item (or the whole item, if shorter) is a seed, however common its words are, so that an item
-keeps its seeds when it leaked into many documents. Document passages around seeds are
-joined to the items that hold the same seeds, and a Smith-Waterman alignment over
+An item's seeds are its rarest word triples (or the whole item, if shorter), by the number of
+items that hold them. How common they are in the documents does not matter, so an item keeps
+its seeds when it leaked into many of them, while phrases that many items share ("what is the
+name of the") join nothing. Document passages around seeds are joined to the items that hold the same seeds, and a Smith-Waterman alignment over
 words scores each such pair, tolerating changed, added and dropped words.
 
 Words are runs of letters and digits in lower case. The corpus is read
@@ -20,13 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.words import blocks, gram_hashes, inside_text, split_words
 from revlens.session import read_table, ship_package, store_table
 
 SEED_WORDS = 3
+#: Triples as rare as this share of an item's rarest ones are its seeds: all that no other item has, in most items.
+RARE_SHARE = 0.25
 #: Seeds closer than this many words share a passage, which reaches this far beyond them.
 REACH = 60
 #: A leak: this many aligned words (all words of a shorter item), and this score per word.
@@ -59,7 +62,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 
 def seeds_of(item: np.ndarray) -> np.ndarray:
-    """Distinct seeds of an item's words: its triples, or the whole of a shorter item."""
+    """Distinct triples of an item's words, or the whole of a shorter item."""
     return np.unique(gram_hashes(item, min(SEED_WORDS, len(item)))) if len(item) else item
 
 
@@ -101,7 +104,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ident:
                 found = seeds_of(np.asarray(words, np.int64).view(np.uint64))
                 yield pd.DataFrame({"item": item, "seed": found.view(np.int64)})
 
-    seeded = store_table(items.mapInPandas(seeds, "item long, seed long"), "seeds")
+    held = store_table(items.mapInPandas(seeds, "item long, seed long"), "item-triples")
+    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("n_items"))
+    seeded = store_table(held.join(held.groupBy("seed").agg(F.count("*").alias("n_items")), "seed")
+                         .withColumn("rank", rank).where(F.col("rank") < RARE_SHARE).select("item", "seed"), "seeds")
     marked = _filter_positions(seeded, "seed")
     lengths = [r[0] for r in items.where(F.size("words") > 0).select(F.least(F.size("words"), F.lit(SEED_WORDS))).distinct().collect()]
 
