@@ -16,6 +16,8 @@ from revlens.llm import decontaminate, mixing, near_text, sharding, toxicity
 from revlens.session import read_table, store_table
 
 TOXIC = 0.7
+#: Shorter passages are no leaks: a one-word item ("yes") is in every document that uses the word.
+LEAK_WORDS = 6
 #: Holds the documents' own ids while their rows are numbered.
 GIVEN = "_given_id"
 
@@ -37,8 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return _without(docs, lambda rows: decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark")))
+    """Documents that hold no benchmark item in a passage of ``LEAK_WORDS`` words or more."""
+    def leaked(rows: DataFrame) -> DataFrame:
+        return decontaminate.find_leaks(rows, read_table(spark, sf_dir, "benchmark")).where(F.col("n_words") >= LEAK_WORDS)
+
+    return _without(docs, leaked)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
