@@ -252,6 +252,15 @@ def test_rows_without_an_id_of_their_own_are_rejected(spark, tmp_path):
     assert left(corpus_pipeline.drop_leaks, [(None, item), (3, item), (3, other), (None, other)]) == {(3, other): 1, (None, other): 1}
 
 
+def test_one_word_items_reject_no_documents(spark, tmp_path):
+    rng = random.Random(18)
+    item = " ".join(sentence(rng, 20))
+    spark.createDataFrame([(1, "yes"), (2, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, " ".join(sentence(rng, 20) + ["yes"] + [item] * (i == 3))) for i in range(8)]
+    left = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 4, 5, 6, 7]
+
+
 def test_web_archives(spark, tmp_path):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a.example/ x", page), (2, None, page), (3, "http://b.example", None), (4, "http://c.example", "short"), (5, "", "short")]
