@@ -103,14 +103,16 @@ class Model(NamedTuple):
         found = np.zeros(len(code))
         for i in range(0, len(code), BATCH):
             for some, rows, base, target in self.factors(context[:, i:i + BATCH], code[i:i + BATCH]):
-                found[i + some] += log_softmax(self.weights, rows, base)[np.arange(len(target)), target]
+                logits = context_logits(self.weights, rows, base)
+                found[i + some] += logits[np.arange(len(target)), target] - np.log(np.exp(logits).sum(axis=1))
         return found
 
     def learn(self, pace: np.ndarray, context: np.ndarray, code: np.ndarray) -> None:
         """One gradient step per batch of tokens, with steps that shrink row by row."""
         for i in range(0, len(code), BATCH):
             for _, rows, base, target in self.factors(context[:, i:i + BATCH], code[i:i + BATCH]):
-                slope = -np.exp(log_softmax(self.weights, rows, base))
+                slope = np.exp(context_logits(self.weights, rows, base))
+                slope /= -slope.sum(axis=1, keepdims=True)
                 slope[np.arange(len(target)), target] += 1
                 for row in rows:
                     where, change = sums_by_row(row, slope)
@@ -132,11 +134,13 @@ def sums_by_row(row: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndar
     return row[order[begin]], total
 
 
-def log_softmax(weights: np.ndarray, rows: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """Log-probabilities of the outcomes for each column of weight rows."""
-    logits = base + weights[rows[0]] + weights[rows[1]] + weights[rows[2]]
+def context_logits(weights: np.ndarray, rows: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """Unscaled log-odds of the outcomes for each column of weight rows; the highest is 0."""
+    logits = base + weights[rows[0]]
+    logits += weights[rows[1]]
+    logits += weights[rows[2]]
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
