@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 
 import pytest
@@ -166,3 +167,20 @@ def test_stored_pages_match_python_reading(spark, sf_small):
         piece = (f["count_text"] or "").strip().split(" ")
         n = piece[3].replace(",", "") if f["count_text"] is not None and len(piece) >= 4 else None
         assert counts[r.page_id] == (int(n) if n is not None and re.fullmatch(r"[0-9]+", n) else None)
+
+
+def test_pages_reach_python_in_short_batches(made_up_pages):
+    plan = parse_pages(made_up_pages)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "InPandas" not in plan and "Arrow" not in plan
+
+
+def test_a_read_page_is_freed_at_once():
+    page = "<div><p>made up for the test<ul><li class='a-last'><a href='/next'>next</a></div>"
+    page_fields(page)
+    gc.collect()
+    gc.disable()
+    try:
+        assert page_fields(page)["next_href"] == "/next"
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
