@@ -11,7 +11,7 @@ from revlens.operators.reviews import review_records
 from revlens.sources.csv_files import (
     REVIEW_FIELDS,
     read_csv_export,
-    read_in_file_order,
+    read_single_csv,
     write_csv,
     write_single_csv,
 )
@@ -43,7 +43,7 @@ def single_file_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "single-export")
     rows = review_records(spark, base_dir)
     write_single_csv(rows, out_dir, EXPORT_ORDER, REVIEW_FIELDS)
-    return read_in_file_order(spark, out_dir, REVIEW_FIELDS)
+    return read_single_csv(spark, out_dir, REVIEW_FIELDS).orderBy("row_no")
 
 
 def store_view_as_csv(spark: SparkSession, df: DataFrame, view_name: str, out_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def store_view_as_csv(spark: SparkSession, df: DataFrame, view_name: str, out_di
     folder back as strings."""
     df.createOrReplaceTempView(view_name)
     write_single_csv(spark.table(view_name).select(*REVIEW_FIELDS), out_dir)
-    return read_csv_export(spark, out_dir, REVIEW_FIELDS)
+    return read_single_csv(spark, out_dir, REVIEW_FIELDS).select(*REVIEW_FIELDS)
 
 
 def review_table_to_csv(spark: SparkSession, base_dir: str, view_name: str = "reviews",

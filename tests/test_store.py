@@ -6,9 +6,12 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from revlens.operators.reviews import review_records
 from revlens.plans import store
-from revlens.sources.csv_files import REVIEW_FIELDS, read_csv_export, write_csv, write_single_csv
+from revlens.sources import csv_files
+from revlens.sources.csv_files import REVIEW_FIELDS, read_csv_export, read_single_csv, write_csv, write_single_csv
 
 
 def _ms(rows):
@@ -63,3 +66,37 @@ def test_single_file_order_over_many_partitions(spark):
     assert len(store.csv_part_files(out)) == 1
     with open(os.path.join(out, store.csv_part_files(out)[0]), encoding="utf-8") as lines:
         assert lines.read().split() == ["text", *map(str, range(5000))]
+
+
+def test_single_file_is_filled_and_read_by_many_tasks(spark, tmp_path):
+    # Made-up values with quotes, backslashes and line ends; each row is a few hundred bytes long.
+    values = ['say ""hi"" \\"', "one\n\ntwo, three\r", None, "", "end\r", '\n"', " x "]
+    rows = [(f"{i:05}", *[values[(i + k) % 7] for k in range(6)], "é" * (i % 90) + (values[i % 7] or "")) for i in range(3000)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in REVIEW_FIELDS)).repartition(7)
+    out = str(tmp_path / "single")
+    write_single_csv(df, out, [REVIEW_FIELDS[0]])
+    assert sorted(n for n in os.listdir(out) if not n.startswith("part-")) == ["_SUCCESS"]
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = read_single_csv(spark, out, REVIEW_FIELDS)
+        assert sorted(map(tuple, got.collect())) == [(i + 1, *row) for i, row in enumerate(rows)]
+        assert got.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def test_files_are_appended_in_blocks_of_any_size(spark, tmp_path):
+    files = []
+    for i, text in enumerate(["", "abcdefg", "h", "", "ijklmnopqrstuvwxyz"]):
+        files.append(str(tmp_path / str(i)))
+        (tmp_path / str(i)).write_text(text)
+    for block in (3, 5, 100):
+        target = tmp_path / f"joined{block}"
+        target.write_text("0123")
+        csv_files._append_files(spark, files, str(target), block)
+        assert target.read_text() == "0123abcdefghijklmnopqrstuvwxyz"
