op9_repeated_phrase_automata: tell passages with a common phrase apart by whole windows

Symptom: Removing repeated passages used 968 CPU seconds per GB on 0.51 GB, and 710 to 1552 task seconds per GB from 0.10 to 0.51 GB.
Evidence: The search for passages took 260 of the task seconds, its longest task 16 s with a median of 0.7 s. A seven-word tile inside a common phrase had up to 386 places in the passages, and every text with the phrase was compared with each of them in Python.
Fix: For tiles with more than seven places the automaton holds the 13-word windows around them, which belong to one passage each. Overlapping ranges of a text are joined before they leave the task.
Effect: at 0.6 GB of input CPU 1018 -> 824 s, shuffle 3.44 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.30 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 13786 -> 6366 s, shuffle 45.70 -> 45.41 GB, spill 9.99 -> 9.26 GB, read 46.11 -> 46.02 GB, longest task 233 -> 43 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 0.6 GB of input CPU 599 -> 410 s, shuffle 1.04 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -13,8 +13,9 @@ occurs in a document with a smaller id is removed.
    document that holds them, form the passages.
 4. Passages are compiled into Aho-Corasick automata of bounded size, and the segments
    of all documents with the same anchors stream through them. The automata hold
-   aligned seven-word tiles (a window always contains a whole one); a hit is extended
-   word by word to the full common run.
+   aligned seven-word tiles (a window always contains a whole one), and for a tile that
+   many passages share, a common phrase, the windows around it instead, which tell the
+   passages apart; a hit is extended word by word to the full common run.
 
 Segments of one anchor group are dealt over several tasks when there are many, each
 with a copy of the automaton, so a passage shared by any part of the corpus is no
@@ -125,24 +126,37 @@ class PassageFinder:
             self.tiles[letters[at:at + TILE]].append((len(self.passages), at))
         self.passages.append((doc, words, letters))
 
+    def patterns(self) -> dict[str, list[tuple[int, int]]]:
+        """Where the passages hold each tile, or each window around a tile that has more places than windows around it."""
+        found = defaultdict(list)
+        for tile, places in self.tiles.items():
+            if len(places) <= WINDOW - TILE + 1:
+                found[tile] = places
+                continue
+            for passage, at in places:
+                letters = self.passages[passage][2]
+                for begin in range(max(0, at - WINDOW + TILE), min(at, len(letters) - WINDOW) + 1):
+                    found[letters[begin:begin + WINDOW]].append((passage, begin))
+        return found
+
     def find(self, doc: int, words: np.ndarray) -> list[tuple[int, int]]:
         """Word ranges of ``words`` that a passage of an earlier document covers."""
         import ahocorasick
 
         if self.automaton is None:
             self.automaton = ahocorasick.Automaton()
-            for tile, places in self.tiles.items():
+            for pattern, places in self.patterns().items():
                 places.sort(key=lambda place: self.passages[place[0]][0])
-                self.automaton.add_word(tile, places)
+                self.automaton.add_word(pattern, (len(pattern), places))
             self.automaton.make_automaton()
         if not self.passages:
             return []
         found, reached = [], {}
         covered = (0, 0)  # the latest range in which every word is covered
         text = _letters(words)
-        for end, places in self.automaton.iter(text):
-            at = end - TILE + 1
-            around = max(0, at - WINDOW + TILE), min(len(words), at + WINDOW)  # all windows with this tile
+        for end, (size, places) in self.automaton.iter(text):
+            at = end - size + 1
+            around = max(0, at - WINDOW + size), min(len(words), at + WINDOW)  # all windows with this pattern
             for passage, offset in places:
                 first, other, letters = self.passages[passage]
                 if first >= doc or covered[0] <= around[0] and around[1] <= covered[1]:
@@ -151,7 +165,7 @@ class PassageFinder:
                 if reached.get((passage, shift), -1) > at:
                     continue
                 # Most places fit the tile alone: a window needs six more equal words next to it.
-                left, right, more = at - 1, at + TILE, WINDOW - TILE
+                left, right, more = at - 1, at + size, WINDOW - size
                 while more and left >= max(0, shift) and text[left] == letters[left - shift]:
                     left, more = left - 1, more - 1
                 while more and right < min(len(text), shift + len(letters)) and text[right] == letters[right - shift]:
@@ -168,7 +182,13 @@ class PassageFinder:
                     found.append((begin, stop))
                     joined = begin <= covered[1] and covered[0] <= stop
                     covered = (min(begin, covered[0]), max(stop, covered[1])) if joined else (begin, stop)
-        return found
+        merged = []
+        for begin, stop in sorted(found):
+            if merged and begin <= merged[-1][1]:
+                begin, last = merged.pop()
+                stop = max(stop, last)
+            merged.append((begin, stop))
+        return merged
 
 
 def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -123,6 +123,33 @@ def test_remove_repeats(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_passages_with_a_common_phrase_are_told_apart():
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, i):
+            self.reads += 1
+            return super().__getitem__(i)
+
+    rng = np.random.default_rng(8)
+    some = lambda n: rng.integers(1, 1 << 63, n, dtype=np.uint64)
+    phrases = [some(n) for n in (7, 10, 12)]
+    docs = [np.concatenate([some(i % 5), phrases[i % 3], some(8), phrases[i % 2], some(i % 4)]) for i in range(400)]
+    docs += [np.concatenate([docs[i][2:], docs[i + 1], phrases[2]]) for i in range(0, 400, 9)]
+    finder = repeats.PassageFinder()
+    finder.passages = Counted()
+    for i, words in enumerate(docs):
+        finder.add(i, words)
+    assert finder.find(0, docs[0]) == []
+    finder.passages.reads = 0
+    first = {}
+    for i, words in enumerate(docs):
+        windows = [tuple(words[k:k + 13]) for k in range(len(words) - 12)]
+        covered = {k + j for k, w in enumerate(windows) if first.setdefault(w, i) < i for j in range(13)}
+        assert {k for begin, stop in finder.find(i, words) for k in range(begin, stop)} == covered
+    assert finder.passages.reads < 20 * len(docs)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 32))
