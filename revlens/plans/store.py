@@ -19,6 +19,8 @@ from revlens.session import new_run_dir
 
 SINK_COLUMNS = ["product_url", "page_no", "position", *REVIEW_FIELDS]
 EXPORT_ORDER = ["product_url", "page_no", "position", "crawl_id"]
+#: Rows of one partition when an export is read back in file order.
+PART_ROWS = 20_000
 
 
 def csv_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,8 +44,11 @@ def single_file_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     (product_url, page_no, position, crawl_id) and read it back in file order."""
     out_dir = out_dir or new_run_dir(spark, "single-export")
     rows = review_records(spark, base_dir)
-    write_single_csv(rows, out_dir, EXPORT_ORDER, REVIEW_FIELDS)
-    return read_single_csv(spark, out_dir, REVIEW_FIELDS).orderBy("row_no")
+    written = write_single_csv(rows, out_dir, EXPORT_ORDER, REVIEW_FIELDS)
+    # Row numbers tell where a row belongs. orderBy would first read and parse the whole file once more, for a sample.
+    part = F.floor((F.col("row_no") - 1) / PART_ROWS).cast("int")
+    return (read_single_csv(spark, out_dir, REVIEW_FIELDS)
+            .repartitionById(written // PART_ROWS + 1, part).sortWithinPartitions("row_no"))
 
 
 def store_view_as_csv(spark: SparkSession, df: DataFrame, view_name: str, out_dir: str) -> DataFrame:

@@ -48,6 +48,21 @@ def test_single_file_export_order(spark, sf_odd):
     assert [tuple(r)[1:] for r in rows] == expected
 
 
+def test_single_file_export_is_read_back_in_order_without_a_sample(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(store, "PART_ROWS", 50)
+    got = store.single_file_export(spark, sf_small)
+    count = review_records(spark, sf_small).count()
+    assert [r.row_no for r in got.collect()] == list(range(1, count + 1))
+    assert got.select(F.spark_partition_id()).distinct().count() == -(-count // 50) > 2
+    assert "rangepartitioning" not in got._jdf.queryExecution().toString()
+
+
+def test_single_file_export_of_no_rows(spark, sf_small, tmp_path):
+    review_records(spark, sf_small).limit(0).write.parquet(str(tmp_path / "review_records.parquet"))
+    assert store.single_file_export(spark, str(tmp_path)).collect() == []
+    assert write_single_csv(spark.createDataFrame([], "a string"), str(tmp_path / "none")) == 0
+
+
 def test_awkward_values_round_trip(spark):
     # Made-up review texts chosen to stress the CSV dialect.
     rows = [
